@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import audit, checks, marts, questions
-from starloom.operators.staging import staging_from_records
 from starloom.operators import star as star_ops
+from starloom.operators.staging import staging_from_records
+from starloom.plans import declare, marts_load, star_load
+from starloom.sources.catalog import Catalog
+from starloom.sources.store import job_store
 from starloom.sources.tables import read_star, read_table
 
+QUARANTINE_TABLE = "quarantine_cast_failures"
+
 
 def _star(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
     return read_star(spark, tables_dir, names)
@@ -215,3 +220,45 @@ def mart_not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.mart_null_counts(
         marts.all_reports(star), read_table(spark, tables_dir, "table_columns")
     )
+
+
+# Pipelines that write tables ----------------------------------------------------------------
+
+
+def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check and write the star built from the exported records; return the fact."""
+    store = job_store(spark, "build_star")
+    star = star_load.build_star(
+        _staging(spark, tables_dir), store, read_table(spark, tables_dir, "table_columns")
+    )
+    return star["fact_sales"]
+
+
+def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six reports of the stored star, sorted; return their row counts."""
+    store = job_store(spark, "build_marts")
+    catalog = Catalog.from_frame(read_table(spark, tables_dir, "table_columns"))
+    return marts_load.build_marts(read_star(spark, tables_dir), store, catalog)
+
+
+def declare_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the declared tables in a fresh store; return their columns."""
+    store = job_store(spark, "declare_tables")
+    catalog = Catalog.from_frame(read_table(spark, tables_dir, "table_columns"))
+    return declare.declare_tables(catalog, store)
+
+
+def mart_sorted_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the store report sorted by its declared key; read it back with positions."""
+    store = job_store(spark, "mart_sorted_export")
+    catalog = Catalog.from_frame(read_table(spark, tables_dir, "table_columns"))
+    return marts_load.sorted_export(
+        report_stores(spark, tables_dir), store, "report_stores", catalog.sort_key("report_stores")
+    )
+
+
+def staging_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the values that fail their typing rule to a quarantine table."""
+    store = job_store(spark, "staging_cast_failures")
+    store.write(QUARANTINE_TABLE, checks.cast_failures(_staging(spark, tables_dir, keep_source=True)))
+    return store.read(QUARANTINE_TABLE)

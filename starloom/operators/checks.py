@@ -36,6 +36,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _origin(staging: DataFrame) -> str:
+    """The column naming where a staging row came from: its file name, else its number."""
+    return "source_file" if "source_file" in staging.columns else "file_id"
+
+
 # Staging-side checks ---------------------------------------------------------------------
 
 
@@ -130,13 +135,14 @@ def column_length_violations(staging: DataFrame, table_columns: DataFrame) -> Da
         for r in rules
         if r.source_column in present
     ]
-    schema = "source_file string, id string, table_name string, column_name string, length int, max_length int"
+    origin = _origin(staging)
     if not checks:
-        return staging.sparkSession.createDataFrame([], schema)
+        empty = F.array().cast(
+            "array<struct<table_name:string,column_name:string,length:int,max_length:int>>"
+        )
+        return staging.select(origin, "id", F.explode(empty).alias("v")).select(origin, "id", "v.*")
     found = F.filter(F.array(*checks), lambda v: v.isNotNull())
-    return staging.select("source_file", "id", F.explode(found).alias("v")).select(
-        "source_file", "id", "v.*"
-    )
+    return staging.select(origin, "id", F.explode(found).alias("v")).select(origin, "id", "v.*")
 
 
 # Staging column -> the typing rule it loads with.
@@ -162,8 +168,9 @@ TYPED_COLUMNS = {
 def cast_failures(staging: DataFrame) -> DataFrame:
     """Values present in staging that their typing rule turns into NULL.
 
-    One row per (staging row, typed column) that fails: source_file, id,
-    column_name, value as given. A narrow pass with no shuffle.
+    One row per (staging row, typed column) that fails: source_file (or
+    file_id for rows loaded without their file name), id, column_name, value as
+    given. A narrow pass with no shuffle.
     """
     failures = F.filter(
         F.array(
@@ -177,8 +184,9 @@ def cast_failures(staging: DataFrame) -> DataFrame:
         ),
         lambda v: v.isNotNull(),
     )
-    return staging.select("source_file", "id", F.explode(failures).alias("f")).select(
-        "source_file", "id", "f.column_name", "f.value"
+    origin = _origin(staging)
+    return staging.select(origin, "id", F.explode(failures).alias("f")).select(
+        origin, "id", "f.column_name", "f.value"
     )
 
 

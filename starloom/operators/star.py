@@ -54,25 +54,33 @@ def supplier_key() -> Column:
     return checksum_key(*SUPPLIER_ATTRIBUTES)
 
 
-def dedup_by_key(df: DataFrame, key: str, few_values: bool = False) -> DataFrame:
-    """One row per non-NULL-safe key: the smallest attribute tuple wins.
+def dedup_by_key(df: DataFrame, key: str | list[str], few_values: bool = False) -> DataFrame:
+    """One row per key: the smallest attribute tuple wins.
 
     ``min(struct(...))`` is a partial aggregate, so a key repeated on many rows
     collapses map-side before the shuffle. With ``few_values`` (entities whose
     list does not grow with the data, such as stores) exact repeats are first
     removed by a hash ``distinct``, which is cheaper than sorting every row.
     """
-    others = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
     if few_values:
         df = df.distinct()
-    return df.groupBy(key).agg(F.min(F.struct(*others)).alias("_row")).select(key, "_row.*")
+    return df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row")).select(*keys, "_row.*")
 
 
-def _project(staging: DataFrame, key: Column, key_name: str, columns: Sequence) -> DataFrame:
-    return staging.select(key.alias(key_name), *columns).where(F.col(key_name).isNotNull())
+def _project(
+    staging: DataFrame, key: Column, key_name: str, columns: Sequence, by_file: bool = False
+) -> DataFrame:
+    lead = [F.col("file_id")] if by_file else []
+    return staging.select(*lead, key.alias(key_name), *columns).where(F.col(key_name).isNotNull())
 
 
-def dim_customer(staging: DataFrame, stride: int = 1000) -> DataFrame:
+def _keys(key_name: str, by_file: bool) -> list[str]:
+    return ["file_id", key_name] if by_file else [key_name]
+
+
+def dim_customer(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
     """Customer attributes per record key; age typed as integer."""
     return dedup_by_key(
         _project(
@@ -90,12 +98,13 @@ def dim_customer(staging: DataFrame, stride: int = 1000) -> DataFrame:
                 F.col("customer_pet_name").alias("pet_name"),
                 F.col("customer_pet_breed").alias("pet_breed"),
             ],
+            by_file,
         ),
-        "customer_id",
+        _keys("customer_id", by_file),
     )
 
 
-def dim_seller(staging: DataFrame, stride: int = 1000) -> DataFrame:
+def dim_seller(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
     """Seller attributes per record key."""
     return dedup_by_key(
         _project(
@@ -109,12 +118,13 @@ def dim_seller(staging: DataFrame, stride: int = 1000) -> DataFrame:
                 F.col("seller_country").alias("country"),
                 F.col("seller_postal_code").alias("postal_code"),
             ],
+            by_file,
         ),
-        "seller_id",
+        _keys("seller_id", by_file),
     )
 
 
-def dim_product(staging: DataFrame, stride: int = 1000) -> DataFrame:
+def dim_product(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
     """Typed product attributes per record key."""
     return dedup_by_key(
         _project(
@@ -138,41 +148,49 @@ def dim_product(staging: DataFrame, stride: int = 1000) -> DataFrame:
                 parse_date("product_release_date").alias("release_date"),
                 parse_date("product_expiry_date").alias("expiry_date"),
             ],
+            by_file,
         ),
-        "product_id",
+        _keys("product_id", by_file),
     )
 
 
-def dim_store(staging: DataFrame) -> DataFrame:
+def dim_store(staging: DataFrame, by_file: bool = False) -> DataFrame:
     """Stores keyed by the checksum of their seven attributes."""
+    lead = [F.col("file_id")] if by_file else []
     return dedup_by_key(
         staging.select(
+            *lead,
             store_key().alias("store_id"),
             *[F.col(c).alias(c.removeprefix("store_")) for c in STORE_ATTRIBUTES],
         ),
-        "store_id",
+        _keys("store_id", by_file),
         few_values=True,
     )
 
 
-def dim_supplier(staging: DataFrame) -> DataFrame:
+def dim_supplier(staging: DataFrame, by_file: bool = False) -> DataFrame:
     """Suppliers keyed by the checksum of their seven attributes."""
+    lead = [F.col("file_id")] if by_file else []
     return dedup_by_key(
         staging.select(
+            *lead,
             supplier_key().alias("supplier_id"),
             *[F.col(c).alias(c.removeprefix("supplier_")) for c in SUPPLIER_ATTRIBUTES],
         ),
-        "supplier_id",
+        _keys("supplier_id", by_file),
         few_values=True,
     )
 
 
-def fact_sales(staging: DataFrame, stride: int = 1000) -> DataFrame:
+def fact_sales(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
     """One typed sale per staging row, repeats kept; a single narrow projection.
 
-    ``total_price`` is the exported total, never price times quantity.
+    ``total_price`` is the exported total, never price times quantity. With
+    ``by_file`` the row keeps the ``file_id`` of the export file it came from.
     """
+    lead = [F.col("file_id")] if by_file else []
     return staging.select(
+        *lead,
         staging_record_key("id", stride).alias("sale_id"),
         staging_record_key("sale_customer_id", stride).alias("customer_id"),
         staging_record_key("sale_seller_id", stride).alias("seller_id"),
@@ -194,8 +212,26 @@ DIMENSION_BUILDERS = {
 }
 
 
-def build_star_frames(staging: DataFrame) -> dict[str, DataFrame]:
-    """The five dimensions and the fact, in the order they must be written."""
-    frames = {name: build(staging) for name, build in DIMENSION_BUILDERS.items()}
-    frames["fact_sales"] = fact_sales(staging)
+DIMENSION_KEYS = {
+    "dim_customer": "customer_id",
+    "dim_seller": "seller_id",
+    "dim_product": "product_id",
+    "dim_store": "store_id",
+    "dim_supplier": "supplier_id",
+}
+
+# Dimensions whose entity list does not grow with the data.
+FIXED_DIMENSIONS = {"dim_store", "dim_supplier"}
+
+STAR_WRITE_ORDER = [*DIMENSION_BUILDERS, "fact_sales"]
+
+
+def build_star_frames(staging: DataFrame, by_file: bool = False) -> dict[str, DataFrame]:
+    """The five dimensions and the fact, in the order they must be written.
+
+    With ``by_file`` every row keeps its export file's ``file_id`` and
+    dimensions hold one row per (file, key), for loading file by file.
+    """
+    frames = {name: build(staging, by_file=by_file) for name, build in DIMENSION_BUILDERS.items()}
+    frames["fact_sales"] = fact_sales(staging, by_file=by_file)
     return frames

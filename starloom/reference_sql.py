@@ -21,6 +21,7 @@ _SAME_AS = {
     "load_staging": "staging_rows",
     "staging_file_stream": "staging_rows",
     "report_time_stream": "monthly_sales_from_records",
+    "build_star_resume": "star_table_counts",
 }
 
 
