@@ -10,8 +10,9 @@ stay for audit and can be removed by a retention job of the operator's choice.
 
 Tables loaded file by file (the star built incrementally from export files)
 use ``write_batch``: rows keep the number of the export file they came from,
-each batch is stored under its own folder, partitioned by file, and a file
-ledger records which batch holds the current rows of each file. Re-delivering a file
+each delivery batch is stored under its own folder, and a file ledger records
+which batch holds the current rows of each file; appending to the ledger
+commits a delivery in all tables at once. Re-delivering a file
 makes its newest batch current; the rows of other files are not rewritten.
 
 The commit log also records runs: a job that writes several tables can mark
@@ -159,44 +160,67 @@ class TableStore:
     def next_batch(self) -> int:
         return _version()
 
-    def write_batch(self, table: str, df: DataFrame, batch: int, file_column: str = "file_id") -> None:
-        """Store ``df`` as the current rows of every file it holds.
+    def write_batch(self, table: str, df: DataFrame, batch: int) -> None:
+        """Write ``df`` as ``table``'s rows of a delivery batch.
 
-        The batch is written partitioned by file under its own folder. Then the
-        files it holds are appended to the table's file ledger
-        ``<root>/_files/<table>``, read from the written partitions rather than
-        recomputed; until that append the batch is invisible to readers.
+        Each batch is one folder of a few large files; the rows keep their file
+        number as a column rather than as a folder, since export files are small
+        and numerous. The rows stay invisible until ``commit_batch``.
         """
         location = f"{self.root}/{table}/{BATCH_COLUMN}={batch}"
-        df.write.mode("errorifexists").partitionBy(file_column).parquet(location)
-        files = self.spark.read.parquet(location).select(file_column).distinct()
-        files.withColumn(BATCH_COLUMN, F.lit(batch).cast("bigint")).write.mode("append").parquet(
-            self._ledger(table)
+        df.write.mode("errorifexists").parquet(location)
+
+    def commit_batch(self, batch: int, files: DataFrame, file_column: str = "file_id") -> None:
+        """Make ``batch`` current for every file in ``files``, in all tables at once.
+
+        ``files`` lists the delivered files (one column, ``file_column``). They
+        are appended to the store's file ledger ``<root>/_files``; a file whose
+        rows vanished from one table in this delivery also hides its older rows
+        there, since the ledger names the delivery, not the rows written.
+        """
+        (
+            files.select(file_column)
+            .distinct()
+            .withColumn(BATCH_COLUMN, F.lit(batch).cast("bigint"))
+            .write.mode("append")
+            .parquet(self._ledger)
         )
-        self._append_log(event="batch", table_name=table, location=location, batch=batch)
+        self._append_log(event="batch", batch=batch)
 
-    def _ledger(self, table: str) -> str:
-        return f"{self.root}/_files/{table}"
+    @property
+    def _ledger(self) -> str:
+        return f"{self.root}/_files"
 
-    def current_batches(self, table: str, file_column: str = "file_id") -> DataFrame:
-        """One row per file: the batch holding its current rows."""
+    def superseded(self, file_column: str = "file_id") -> DataFrame:
+        """(batch, file) pairs whose rows a later delivery of the file replaced.
+
+        Only re-delivered files appear here, so the set stays small next to the
+        tables themselves.
+        """
+        ledger = self.spark.read.parquet(self._ledger)
+        latest = ledger.groupBy(file_column).agg(F.max(BATCH_COLUMN).alias("_latest"))
         return (
-            self.spark.read.parquet(self._ledger(table))
-            .groupBy(file_column)
-            .agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+            ledger.join(latest, file_column)
+            .where(F.col(BATCH_COLUMN) < F.col("_latest"))
+            .select(BATCH_COLUMN, file_column)
         )
 
     def read_current(self, table: str, file_column: str = "file_id") -> DataFrame:
         """The current rows of a file-by-file table, with their file column.
 
-        The semi-join on the partition columns lets Spark prune the folders of
-        superseded batches from the scan.
+        Rows of uncommitted batches are left out by a semi-join with the
+        committed batches, rows of replaced files by an anti-join with the small
+        superseded set; adaptive execution broadcasts both, so the table itself
+        is never shuffled.
         """
         base = f"{self.root}/{table}"
         rows = self.spark.read.option("basePath", base).parquet(f"{base}/{BATCH_COLUMN}=*")
-        return rows.join(
-            self.current_batches(table, file_column), [BATCH_COLUMN, file_column], "left_semi"
-        ).drop(BATCH_COLUMN)
+        committed = self.spark.read.parquet(self._ledger).select(BATCH_COLUMN).distinct()
+        return (
+            rows.join(committed, BATCH_COLUMN, "left_semi")
+            .join(self.superseded(file_column), [BATCH_COLUMN, file_column], "left_anti")
+            .drop(BATCH_COLUMN)
+        )
 
 
 def job_store(spark: SparkSession, job: str) -> TableStore:
