@@ -61,6 +61,11 @@ def report_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.report_quality(t["star_sale"], t["star_product"])
 
 
+def report_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _star(spark, tables_dir, "star_sale", "star_seller")
+    return marts.report_sellers(t["star_sale"], t["star_seller"])
+
+
 # Questions ----------------------------------------------------------------------------
 
 
@@ -197,6 +202,11 @@ def store_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.store_variants(_staging(spark, tables_dir))
 
 
+def customer_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _star(spark, tables_dir, "star_sale", "star_customer")
+    return checks.customer_variants(t["star_sale"], t["star_customer"])
+
+
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.landing_file_audit(read_table(spark, tables_dir, "sale_records"))
 

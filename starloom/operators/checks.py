@@ -245,6 +245,40 @@ def store_variants(staging: DataFrame) -> DataFrame:
     )
 
 
+def customer_variants(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """People recorded under several customer ids.
+
+    Customers are grouped by the normal form of first name, last name and
+    email. A group with two or more ids gives one row: the normal forms, the
+    number of ids, the smallest and largest id, and the sales carrying any of
+    them. Only counts and bounds are aggregated, never id lists, so the
+    guest-checkout customer under a tenth of all ids is one cheap group; sales
+    are counted per id before the join.
+    """
+    people = customer.select(
+        "customer_id",
+        normal_form(F.col("first_name")).alias("first_name"),
+        normal_form(F.col("last_name")).alias("last_name"),
+        normal_form(F.col("email")).alias("email"),
+    )
+    sales = (
+        fact.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("_sales"))
+    )
+    return (
+        people.join(sales, "customer_id", "left")
+        .groupBy("first_name", "last_name", "email")
+        .agg(
+            F.count(F.lit(1)).alias("variant_count"),
+            F.min("customer_id").alias("min_customer_id"),
+            F.max("customer_id").alias("max_customer_id"),
+            F.coalesce(F.sum("_sales"), F.lit(0)).cast("bigint").alias("sale_count"),
+        )
+        .where(F.col("variant_count") >= 2)
+    )
+
+
 def landing_file_audit(records: DataFrame) -> DataFrame:
     """Per delivered file: accepted or not, file number, record count, id range.
 

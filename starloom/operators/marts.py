@@ -160,6 +160,27 @@ def report_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
+def report_sellers(fact: DataFrame, seller: DataFrame) -> DataFrame:
+    """Revenue, mean sale and number of sales per seller id with a sale.
+
+    The seller dimension is built with the star but none of the six reports
+    reads it; this report answers who sells. Keys are never merged: the
+    online-orders seller under several ids gives several rows.
+    """
+    sold = _sales_per(fact.where(F.col("seller_id").isNotNull()), "seller_id")
+    attrs = seller.select(
+        "seller_id", full_name("first_name", "last_name").alias("full_name"), "country"
+    )
+    return sold.join(attrs, "seller_id").select(
+        F.col("seller_id").cast("bigint").alias("seller_id"),
+        "full_name",
+        "country",
+        money(F.col("_revenue")).alias("revenue"),
+        mean_half_up(F.col("_revenue"), F.col("_priced")).alias("avg_check"),
+        F.col("_sales").alias("order_count"),
+    )
+
+
 def all_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The six reports from a star given as {table: DataFrame}.
 

@@ -19,7 +19,7 @@ STATED = [
     "dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier", "fact_sales",
     "primary_key_check", "foreign_key_check", "column_length_check", "duplicate_records",
     "store_variant_report", "landing_file_audit", "star_reference_check", "row_count_audit",
-    "revenue_reconciliation", "mart_not_null_check",
+    "revenue_reconciliation", "mart_not_null_check", "report_sellers", "customer_variant_report",
 ]
 
 
