@@ -215,6 +215,10 @@ def star_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.star_reference_violations(read_star(spark, tables_dir))
 
 
+def star_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.star_key_violations(read_star(spark, tables_dir))
+
+
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = read_star(spark, tables_dir)
     return audit.row_count_audit({**star, **marts.all_reports(star)})

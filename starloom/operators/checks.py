@@ -361,6 +361,37 @@ def star_reference_violations(star: dict[str, DataFrame]) -> DataFrame:
     return _union(found)
 
 
+# Star table -> its primary key, under both namings of the star.
+STAR_KEYS = {
+    "fact_sales": "sale_id", "star_sale": "sale_id",
+    "dim_customer": "customer_id", "star_customer": "customer_id",
+    "dim_seller": "seller_id", "star_seller": "seller_id",
+    "dim_product": "product_id", "star_product": "product_id",
+    "dim_store": "store_id", "star_store": "store_id",
+    "dim_supplier": "supplier_id", "star_supplier": "supplier_id",
+}
+
+
+def star_key_violations(star: dict[str, DataFrame]) -> DataFrame:
+    """Primary keys of a stored star that repeat or are NULL.
+
+    One row per table and key value carried by two or more rows, plus one row
+    with a NULL key when any row lacks its key; row_count is the number of rows
+    carrying it. Counting is a partial aggregate, so a hot key costs no more
+    than any other.
+    """
+    found = []
+    for name, df in star.items():
+        key = STAR_KEYS[name]
+        found.append(
+            df.groupBy(F.col(key).alias("key_value"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .where(F.col("key_value").isNull() | (F.col("row_count") > 1))
+            .select(F.lit(name).alias("table_name"), "key_value", "row_count")
+        )
+    return _union(found)
+
+
 def mart_null_counts(reports: dict[str, DataFrame], table_columns: DataFrame) -> DataFrame:
     """NULLs in report columns the report schemas declare non-nullable.
 

@@ -24,7 +24,9 @@ def small(spark, sf0001):
     }
 
 
-@pytest.mark.parametrize("name", ["build_star", "build_marts", "declare_tables"])
+@pytest.mark.parametrize(
+    "name", ["build_star", "build_marts", "declare_tables", "staging_cast_failures"]
+)
 def test_writing_jobs_match_reference_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), reference_sql(name))
 
