@@ -68,12 +68,15 @@ def customers_by_country_approx(
 ) -> DataFrame:
     """Approximate distinct buying customers per customer country.
 
-    A HyperLogLog++ sketch per country is built map-side and merged after a
-    shuffle of one small sketch per country and task, so the count needs no
-    shuffle of distinct customer ids. The default relative standard deviation
-    of 1% keeps estimates well inside a 5% error.
+    The fact is first reduced to its distinct customer ids, partially in each
+    task, so a customer id carried by a large share of the sales (a guest
+    account) collapses before the join instead of skewing it; the reduced side
+    is already partitioned by customer id for the join. A HyperLogLog++ sketch
+    per country is then built map-side and merged after a shuffle of one small
+    sketch per country and task. The default relative standard deviation of 1%
+    keeps estimates well inside a 5% error.
     """
-    buyers = fact.select("customer_id").where(F.col("customer_id").isNotNull())
+    buyers = fact.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return (
         buyers.join(customer.select("customer_id", "country"), "customer_id")
         .groupBy("country")

@@ -41,6 +41,18 @@ def _origin(staging: DataFrame) -> str:
     return "source_file" if "source_file" in staging.columns else "file_id"
 
 
+def unmatched(refs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``refs`` whose ``key_value`` does not occur in ``keys``.
+
+    Only the distinct referenced keys meet ``keys`` in the anti-join, so a key
+    that a large share of the rows carries collapses map-side before any
+    shuffle. The missing keys, normally none or few, are then joined back to
+    the rows; when there are none, adaptive execution drops that join.
+    """
+    missing = refs.select("key_value").distinct().join(keys, "key_value", "left_anti")
+    return refs.join(missing, "key_value", "left_semi")
+
+
 # Staging-side checks ---------------------------------------------------------------------
 
 
@@ -90,9 +102,9 @@ def foreign_key_violations(staging: DataFrame) -> DataFrame:
     """Sales whose customer, seller or product reference names no record.
 
     A reference is ``file_id * 1000 + sale_*_id``; it is valid when some staging
-    row has that record key. NULL references are allowed. Implemented as one
-    left-anti join of all references against all record keys; adaptive
-    execution splits a reference key that many sales share.
+    row has that record key. NULL references are allowed. The distinct
+    references of all three columns are checked against the record keys in one
+    anti-join (see ``unmatched``).
     """
     refs = staging.select(
         staging_record_key("id").alias("sale_id"),
@@ -111,7 +123,7 @@ def foreign_key_violations(staging: DataFrame) -> DataFrame:
     keys = staging.select(staging_record_key("id").alias("key_value")).where(
         F.col("key_value").isNotNull()
     )
-    return refs.join(keys, "key_value", "left_anti").select("sale_id", "column_name", "key_value")
+    return unmatched(refs, keys).select("sale_id", "column_name", "key_value")
 
 
 def column_length_violations(staging: DataFrame, table_columns: DataFrame) -> DataFrame:
@@ -343,8 +355,8 @@ def _fact(star: dict[str, DataFrame]) -> DataFrame:
 def star_reference_violations(star: dict[str, DataFrame]) -> DataFrame:
     """Sales whose non-NULL key has no row in its dimension.
 
-    One left-anti join per reference. Store and supplier lists are small and
-    are broadcast by size; the growing dimensions join by shuffle.
+    One check per reference (see ``unmatched``). Store and supplier lists are
+    small and are broadcast by size; the growing dimensions join by shuffle.
     """
     fact = _fact(star)
     found = []
@@ -354,9 +366,7 @@ def star_reference_violations(star: dict[str, DataFrame]) -> DataFrame:
             F.col("key_value").isNotNull()
         )
         found.append(
-            refs.join(keys, "key_value", "left_anti").select(
-                "sale_id", F.lit(column).alias("column_name"), "key_value"
-            )
+            unmatched(refs, keys).select("sale_id", F.lit(column).alias("column_name"), "key_value")
         )
     return _union(found)
 

@@ -17,6 +17,32 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(
+    input_bytes: int,
+    executors: int,
+    cores_per_executor: int,
+    target_partition_bytes: int = 256 * 1024 * 1024,
+) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes``.
+
+    The initial shuffle partition count gives every partition about
+    ``target_partition_bytes`` of the input, and at least two waves of tasks;
+    adaptive execution then coalesces partitions down to the advisory size
+    and splits skewed ones. Scans split Parquet into 256 MB pieces.
+    """
+    cores = executors * cores_per_executor
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starloom") -> SparkSession:
     """A local session for development and tests, with the recommended settings."""
     builder = (

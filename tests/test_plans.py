@@ -41,3 +41,19 @@ def test_monthly_report_reads_only_the_columns_it_needs(spark, sf0001):
 def test_product_report_does_not_read_descriptions(spark, sf0001):
     plan = plan_text(jobs.report_products(spark, sf0001))
     assert "description" not in "".join(l for l in plan.splitlines() if "ReadSchema" in l)
+
+
+def test_scale_settings_grow_with_the_input():
+    from starloom.session import scale_conf
+
+    small = scale_conf(10 * 2**30, executors=4, cores_per_executor=4)
+    big = scale_conf(100 * 2**40, executors=1000, cores_per_executor=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_approximate_count_reduces_the_fact_before_the_join(spark, sf0001):
+    plan = plan_text(jobs.customers_by_country_approx(spark, sf0001))
+    join_at = plan.index("Join")
+    assert "HashAggregate" in plan[join_at:]
