@@ -6,15 +6,18 @@ and each merge writes its rows as a new batch partitioned by file. A file
 delivered again is served from its newest batch; files not in the batch are
 not rewritten. Merging the same batch twice leaves every table as it was.
 
-Dimensions are stored one row per (file, key); reading the current star
-removes the few keys that occur in more than one file (files with more than
-1,000 records run into the next file's keys), keeping one row per key as a
-full build does.
+Dimensions are stored one row per (file, key). A record key
+``file_id * 1000 + id`` can only occur in two files through an id outside
+1..999 (files with more than 1,000 records run into the next file's keys), so
+reading the current star deduplicates just the keys that such rows carry; all
+other rows pass through a broadcast anti-join without being shuffled. The
+result keeps one row per key, as a full build does.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.star import (
     DIMENSION_KEYS,
@@ -41,10 +44,21 @@ def merge_star(staging: DataFrame, store: TableStore, batch: int | None = None)
     return batch
 
 
-def current_star(store: TableStore) -> dict[str, DataFrame]:
+def _one_row_per_record_key(rows: DataFrame, key: str, stride: int = 1000) -> DataFrame:
+    local_id = F.col(key) - F.col("file_id").cast("bigint") * stride
+    spilled = rows.where(~((local_id >= 1) & (local_id < stride))).select(key).distinct()
+    plain = rows.join(spilled, key, "left_anti").drop("file_id")
+    shared = dedup_by_key(rows.join(spilled, key, "left_semi").drop("file_id"), key)
+    return plain.unionByName(shared)
+
+
+def current_star(store: TableStore, stride: int = 1000) -> dict[str, DataFrame]:
     """The star as merged so far: one fact row per current staging row."""
     star = {"fact_sales": store.read_current("fact_sales").drop("file_id")}
     for name, key in DIMENSION_KEYS.items():
-        rows = store.read_current(name).drop("file_id")
-        star[name] = dedup_by_key(rows, key, few_values=name in FIXED_DIMENSIONS)
+        rows = store.read_current(name)
+        if name in FIXED_DIMENSIONS:
+            star[name] = dedup_by_key(rows.drop("file_id"), key, few_values=True)
+        else:
+            star[name] = _one_row_per_record_key(rows, key, stride)
     return star

@@ -108,3 +108,21 @@ def test_merging_a_delivery_twice_changes_nothing(spark, scratch, small):
     full = star_load.build_star(staging, TableStore(spark, scratch + "/full"))
     assert once["fact_sales"] == sorted(map(tuple, full["fact_sales"].collect()))
     assert once["dim_product"] == sorted(map(tuple, full["dim_product"].collect()))
+
+
+def test_merged_dimensions_keep_one_row_for_keys_shared_across_files(spark, scratch):
+    # File 0 runs past 1,000 records: its record 1001 has the key of file 1's record 1.
+    rows = [
+        {"file_id": 0, "id": "1001", "customer_first_name": "Zoe"},
+        {"file_id": 0, "id": "2", "customer_first_name": "Ann"},
+        {"file_id": 1, "id": "1", "customer_first_name": "Bob"},
+        {"file_id": 1, "id": "2", "customer_first_name": "Cy"},
+    ]
+    staging = staging_rows(spark, rows)
+    store = TableStore(spark, scratch)
+    incremental.merge_star(staging.where("file_id = 0"), store)
+    incremental.merge_star(staging.where("file_id = 1"), store)
+    merged = sorted(map(tuple, incremental.current_star(store)["dim_customer"].collect()), key=str)
+    full = star_load.build_star(staging, TableStore(spark, scratch + "/full"))["dim_customer"]
+    assert merged == sorted(map(tuple, full.collect()), key=str)
+    assert [r[0] for r in sorted(merged)] == [2, 1001, 1002]
