@@ -10,7 +10,9 @@ Keys follow the export's own numbering:
   attributes, which the fact recomputes, so building the fact needs no join
   and no shuffle.
 
-Dimensions keep one row per key. When several staging rows share a key
+Each dimension is described as data (``Dimension``): a key rule and a
+mapping of its columns to staging columns and typing rules; ``build_dimension``
+turns any such description into a DataFrame. Dimensions keep one row per key. When several staging rows share a key
 (repeated records, or files with more than 1,000 records whose keys run into
 the next file's), the row with the smallest attribute tuple wins, so the result
 does not depend on partitioning or on the order of the input.
@@ -18,7 +20,8 @@ does not depend on partitioning or on the order of the input.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,117 +72,158 @@ def dedup_by_key(df: DataFrame, key: str | list[str], few_values: bool = False)
     return df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row")).select(*keys, "_row.*")
 
 
-def _project(
-    staging: DataFrame, key: Column, key_name: str, columns: Sequence, by_file: bool = False
+def project_rename(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
+    """Select and rename: one output column per ``target: source`` entry, in order.
+
+    A source is a column name or any column expression, such as a typing rule.
+    """
+    return df.select(
+        *[(F.col(src) if isinstance(src, str) else src).alias(target) for target, src in mapping.items()]
+    )
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension described as data: its key rule and its column mapping.
+
+    ``key`` builds the key column from staging columns; ``columns`` maps each
+    dimension column to the staging column it copies, or to a typing rule
+    applied to one. ``few_values`` marks entity lists that do not grow with
+    the data (stores, suppliers), whose repeats are cheaper to drop first.
+    """
+
+    name: str
+    key_name: str
+    key: Callable[[int], Column]
+    columns: dict[str, Callable[[], Column] | str]
+    few_values: bool = False
+
+    def mapping(self, stride: int) -> dict[str, Column | str]:
+        out: dict[str, Column | str] = {self.key_name: self.key(stride)}
+        for target, source in self.columns.items():
+            out[target] = source if isinstance(source, str) else source()
+        return out
+
+
+def build_dimension(
+    staging: DataFrame, dim: Dimension, stride: int = 1000, by_file: bool = False
 ) -> DataFrame:
-    lead = [F.col("file_id")] if by_file else []
-    return staging.select(*lead, key.alias(key_name), *columns).where(F.col(key_name).isNotNull())
+    """One row per key (per file and key with ``by_file``); NULL keys are left out."""
+    mapping = dim.mapping(stride)
+    if by_file:
+        mapping = {"file_id": "file_id", **mapping}
+    rows = project_rename(staging, mapping).where(F.col(dim.key_name).isNotNull())
+    keys = ["file_id", dim.key_name] if by_file else [dim.key_name]
+    return dedup_by_key(rows, keys, few_values=dim.few_values)
+
+
+def _typed(rule: Callable[[Column], Column], column: str) -> Callable[[], Column]:
+    return lambda: rule(F.col(column))
+
+
+def _money(column: str) -> Callable[[], Column]:
+    return lambda: as_decimal(F.col(column), 10, 2)
+
+
+def _record(stride: int) -> Column:
+    return staging_record_key("id", stride)
+
+
+CUSTOMER = Dimension(
+    "dim_customer",
+    "customer_id",
+    _record,
+    {
+        "first_name": "customer_first_name",
+        "last_name": "customer_last_name",
+        "age": _typed(as_integer, "customer_age"),
+        "email": "customer_email",
+        "country": "customer_country",
+        "postal_code": "customer_postal_code",
+        "pet_type": "customer_pet_type",
+        "pet_name": "customer_pet_name",
+        "pet_breed": "customer_pet_breed",
+    },
+)
 
+SELLER = Dimension(
+    "dim_seller",
+    "seller_id",
+    _record,
+    {
+        "first_name": "seller_first_name",
+        "last_name": "seller_last_name",
+        "email": "seller_email",
+        "country": "seller_country",
+        "postal_code": "seller_postal_code",
+    },
+)
 
-def _keys(key_name: str, by_file: bool) -> list[str]:
-    return ["file_id", key_name] if by_file else [key_name]
+PRODUCT = Dimension(
+    "dim_product",
+    "product_id",
+    _record,
+    {
+        "name": "product_name",
+        "category": "product_category",
+        "price": _money("product_price"),
+        "quantity": _typed(as_integer, "product_quantity"),
+        "pet_category": "pet_category",
+        "weight": _money("product_weight"),
+        "color": "product_color",
+        "size": "product_size",
+        "brand": "product_brand",
+        "material": "product_material",
+        "description": "product_description",
+        "rating": lambda: as_decimal(F.col("product_rating"), 3, 1),
+        "reviews": _typed(as_integer, "product_reviews"),
+        "release_date": _typed(parse_date, "product_release_date"),
+        "expiry_date": _typed(parse_date, "product_expiry_date"),
+    },
+)
+
+STORE = Dimension(
+    "dim_store",
+    "store_id",
+    lambda _stride: store_key(),
+    {c.removeprefix("store_"): c for c in STORE_ATTRIBUTES},
+    few_values=True,
+)
+
+SUPPLIER = Dimension(
+    "dim_supplier",
+    "supplier_id",
+    lambda _stride: supplier_key(),
+    {c.removeprefix("supplier_"): c for c in SUPPLIER_ATTRIBUTES},
+    few_values=True,
+)
+
+DIMENSIONS = {d.name: d for d in (CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER)}
 
 
 def dim_customer(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
     """Customer attributes per record key; age typed as integer."""
-    return dedup_by_key(
-        _project(
-            staging,
-            staging_record_key("id", stride),
-            "customer_id",
-            [
-                F.col("customer_first_name").alias("first_name"),
-                F.col("customer_last_name").alias("last_name"),
-                as_integer("customer_age").alias("age"),
-                F.col("customer_email").alias("email"),
-                F.col("customer_country").alias("country"),
-                F.col("customer_postal_code").alias("postal_code"),
-                F.col("customer_pet_type").alias("pet_type"),
-                F.col("customer_pet_name").alias("pet_name"),
-                F.col("customer_pet_breed").alias("pet_breed"),
-            ],
-            by_file,
-        ),
-        _keys("customer_id", by_file),
-    )
+    return build_dimension(staging, CUSTOMER, stride, by_file)
 
 
 def dim_seller(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
     """Seller attributes per record key."""
-    return dedup_by_key(
-        _project(
-            staging,
-            staging_record_key("id", stride),
-            "seller_id",
-            [
-                F.col("seller_first_name").alias("first_name"),
-                F.col("seller_last_name").alias("last_name"),
-                F.col("seller_email").alias("email"),
-                F.col("seller_country").alias("country"),
-                F.col("seller_postal_code").alias("postal_code"),
-            ],
-            by_file,
-        ),
-        _keys("seller_id", by_file),
-    )
+    return build_dimension(staging, SELLER, stride, by_file)
 
 
 def dim_product(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
     """Typed product attributes per record key."""
-    return dedup_by_key(
-        _project(
-            staging,
-            staging_record_key("id", stride),
-            "product_id",
-            [
-                F.col("product_name").alias("name"),
-                F.col("product_category").alias("category"),
-                as_decimal("product_price", 10, 2).alias("price"),
-                as_integer("product_quantity").alias("quantity"),
-                F.col("pet_category"),
-                as_decimal("product_weight", 10, 2).alias("weight"),
-                F.col("product_color").alias("color"),
-                F.col("product_size").alias("size"),
-                F.col("product_brand").alias("brand"),
-                F.col("product_material").alias("material"),
-                F.col("product_description").alias("description"),
-                as_decimal("product_rating", 3, 1).alias("rating"),
-                as_integer("product_reviews").alias("reviews"),
-                parse_date("product_release_date").alias("release_date"),
-                parse_date("product_expiry_date").alias("expiry_date"),
-            ],
-            by_file,
-        ),
-        _keys("product_id", by_file),
-    )
+    return build_dimension(staging, PRODUCT, stride, by_file)
 
 
 def dim_store(staging: DataFrame, by_file: bool = False) -> DataFrame:
     """Stores keyed by the checksum of their seven attributes."""
-    lead = [F.col("file_id")] if by_file else []
-    return dedup_by_key(
-        staging.select(
-            *lead,
-            store_key().alias("store_id"),
-            *[F.col(c).alias(c.removeprefix("store_")) for c in STORE_ATTRIBUTES],
-        ),
-        _keys("store_id", by_file),
-        few_values=True,
-    )
+    return build_dimension(staging, STORE, by_file=by_file)
 
 
 def dim_supplier(staging: DataFrame, by_file: bool = False) -> DataFrame:
     """Suppliers keyed by the checksum of their seven attributes."""
-    lead = [F.col("file_id")] if by_file else []
-    return dedup_by_key(
-        staging.select(
-            *lead,
-            supplier_key().alias("supplier_id"),
-            *[F.col(c).alias(c.removeprefix("supplier_")) for c in SUPPLIER_ATTRIBUTES],
-        ),
-        _keys("supplier_id", by_file),
-        few_values=True,
-    )
+    return build_dimension(staging, SUPPLIER, by_file=by_file)
 
 
 def fact_sales(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
@@ -203,27 +247,12 @@ def fact_sales(staging: DataFrame, stride: int = 1000, by_file: bool = False) ->
     )
 
 
-DIMENSION_BUILDERS = {
-    "dim_customer": dim_customer,
-    "dim_seller": dim_seller,
-    "dim_product": dim_product,
-    "dim_store": dim_store,
-    "dim_supplier": dim_supplier,
-}
-
-
-DIMENSION_KEYS = {
-    "dim_customer": "customer_id",
-    "dim_seller": "seller_id",
-    "dim_product": "product_id",
-    "dim_store": "store_id",
-    "dim_supplier": "supplier_id",
-}
+DIMENSION_KEYS = {name: d.key_name for name, d in DIMENSIONS.items()}
 
 # Dimensions whose entity list does not grow with the data.
-FIXED_DIMENSIONS = {"dim_store", "dim_supplier"}
+FIXED_DIMENSIONS = {name for name, d in DIMENSIONS.items() if d.few_values}
 
-STAR_WRITE_ORDER = [*DIMENSION_BUILDERS, "fact_sales"]
+STAR_WRITE_ORDER = [*DIMENSIONS, "fact_sales"]
 
 
 def build_star_frames(staging: DataFrame, by_file: bool = False) -> dict[str, DataFrame]:
@@ -232,6 +261,6 @@ def build_star_frames(staging: DataFrame, by_file: bool = False) -> dict[str, Da
     With ``by_file`` every row keeps its export file's ``file_id`` and
     dimensions hold one row per (file, key), for loading file by file.
     """
-    frames = {name: build(staging, by_file=by_file) for name, build in DIMENSION_BUILDERS.items()}
+    frames = {name: build_dimension(staging, d, by_file=by_file) for name, d in DIMENSIONS.items()}
     frames["fact_sales"] = fact_sales(staging, by_file=by_file)
     return frames
