@@ -202,6 +202,10 @@ def store_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.store_variants(_staging(spark, tables_dir))
 
 
+def supplier_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.supplier_variants(_staging(spark, tables_dir))
+
+
 def customer_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _star(spark, tables_dir, "star_sale", "star_customer")
     return checks.customer_variants(t["star_sale"], t["star_customer"])

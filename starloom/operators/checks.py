@@ -228,35 +228,49 @@ def duplicate_records(staging: DataFrame) -> DataFrame:
     )
 
 
-def store_variants(staging: DataFrame) -> DataFrame:
-    """Stores recorded under several keys only through case or spacing.
+def entity_variants(staging: DataFrame, key, attributes: list[str], name_column: str) -> DataFrame:
+    """Entities recorded under several checksum keys only through case or spacing.
 
-    Rows are first reduced to distinct (store key, normal form) pairs with their
-    sale counts, so the flagship store's many rows collapse map-side; the second
-    grouping then sees one row per raw variant.
+    Rows are first reduced to distinct (key, normal form) pairs with their
+    row counts, so an entity on a large share of the rows collapses map-side;
+    the second grouping then sees one row per raw variant, and the id list it
+    collects holds only the distinct variant keys of one entity.
     """
     keyed = staging.select(
-        store_key().alias("store_id"),
-        *[normal_form(F.col(c)).alias(c) for c in STORE_ATTRIBUTES],
+        key.alias("_key"), *[normal_form(F.col(c)).alias(c) for c in attributes]
     )
-    per_key = keyed.groupBy("store_id", *STORE_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = keyed.groupBy("_key", *attributes).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        per_key.groupBy(*STORE_ATTRIBUTES)
+        per_key.groupBy(*attributes)
         .agg(
             F.count(F.lit(1)).alias("variant_count"),
-            F.sort_array(F.collect_list("store_id")).alias("store_ids"),
+            F.sort_array(F.collect_list("_key")).alias("_ids"),
             F.sum("_n").alias("sale_count"),
         )
         .where(F.col("variant_count") >= 2)
         .select(
-            F.col("store_name"),
+            F.col(name_column),
             "variant_count",
-            F.col("store_ids").cast("array<bigint>").alias("store_ids"),
+            F.col("_ids").cast("array<bigint>"),
             F.col("sale_count").cast("bigint").alias("sale_count"),
         )
     )
 
 
+def store_variants(staging: DataFrame) -> DataFrame:
+    """Stores under several keys only through case or spacing differences."""
+    return entity_variants(staging, store_key(), STORE_ATTRIBUTES, "store_name").withColumnRenamed(
+        "_ids", "store_ids"
+    )
+
+
+def supplier_variants(staging: DataFrame) -> DataFrame:
+    """Suppliers under several keys only through case or spacing differences."""
+    return entity_variants(
+        staging, supplier_key(), SUPPLIER_ATTRIBUTES, "supplier_name"
+    ).withColumnRenamed("_ids", "supplier_ids")
+
+
 def customer_variants(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """People recorded under several customer ids.
 
