@@ -14,6 +14,7 @@ from starloom.operators import audit, checks, marts, questions
 from starloom.operators import star as star_ops
 from starloom.operators.staging import staging_from_records
 from starloom.plans import declare, marts_load, star_load
+from starloom.session import shared_dir
 from starloom.sources.catalog import Catalog
 from starloom.sources.store import job_store
 from starloom.sources.tables import read_star, read_table
@@ -223,20 +224,27 @@ def star_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.star_key_violations(read_star(spark, tables_dir))
 
 
+def _all_reports(spark: SparkSession, star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six reports from one scan of the fact, its roll-ups checkpointed."""
+    shared_dir(spark)
+    rollups = marts.sales_rollups(star["star_sale"]).checkpoint()
+    return marts.reports_from_rollups(rollups, star)
+
+
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = read_star(spark, tables_dir)
-    return audit.row_count_audit({**star, **marts.all_reports(star)})
+    return audit.row_count_audit({**star, **_all_reports(spark, star)})
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = read_star(spark, tables_dir)
-    return audit.revenue_reconciliation(star["star_sale"], marts.all_reports(star))
+    return audit.revenue_reconciliation(star["star_sale"], _all_reports(spark, star))
 
 
 def mart_not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = read_star(spark, tables_dir)
     return checks.mart_null_counts(
-        marts.all_reports(star), read_table(spark, tables_dir, "table_columns")
+        _all_reports(spark, star), read_table(spark, tables_dir, "table_columns")
     )
 
 

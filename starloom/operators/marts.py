@@ -55,9 +55,12 @@ def report_products(fact: DataFrame, product: DataFrame) -> DataFrame:
     Equal names with different ratings or review counts are separate rows; equal
     (name, category, rating, reviews) under several product ids share one row.
     """
+    return _products_from(product_sales(fact, product))
+
+
+def _products_from(sold: DataFrame) -> DataFrame:
     return (
-        product_sales(fact, product)
-        .groupBy("name", "category", "rating", "reviews")
+        sold.groupBy("name", "category", "rating", "reviews")
         .agg(F.sum("_units").alias("total_sold"), F.sum("_revenue").alias("_revenue"))
         .select(
             F.col("name").alias("product_name"),
@@ -72,7 +75,12 @@ def report_products(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def report_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Spend, mean sale and number of sales per customer id with a sale."""
-    spent = _sales_per(fact.where(F.col("customer_id").isNotNull()), "customer_id")
+    return _customers_from(
+        _sales_per(fact.where(F.col("customer_id").isNotNull()), "customer_id"), customer
+    )
+
+
+def _customers_from(spent: DataFrame, customer: DataFrame) -> DataFrame:
     attrs = customer.select(
         "customer_id", full_name("first_name", "last_name").alias("full_name"), "country"
     )
@@ -96,7 +104,11 @@ def report_time(fact: DataFrame) -> DataFrame:
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "total_price",
         "quantity",
     )
-    return _sales_per(dated, "year", "month").select(
+    return _months_from(_sales_per(dated, "year", "month"))
+
+
+def _months_from(per_month: DataFrame) -> DataFrame:
+    return per_month.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         money(F.col("_revenue")).alias("total_revenue"),
@@ -107,7 +119,10 @@ def report_time(fact: DataFrame) -> DataFrame:
 
 def report_stores(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Revenue, mean sale and number of sales per store id with a sale."""
-    sold = _sales_per(fact.where(F.col("store_id").isNotNull()), "store_id")
+    return _stores_from(_sales_per(fact.where(F.col("store_id").isNotNull()), "store_id"), store)
+
+
+def _stores_from(sold: DataFrame, store: DataFrame) -> DataFrame:
     attrs = store.select("store_id", F.col("name").alias("store_name"), "city", "country")
     return sold.join(attrs, "store_id").select(
         F.col("store_id").cast("bigint").alias("store_id"),
@@ -137,6 +152,10 @@ def report_suppliers(fact: DataFrame, supplier: DataFrame, product: DataFrame) -
         F.count("price").alias("_priced"),
         F.count(F.lit(1)).alias("_sales"),
     )
+    return _suppliers_from(per_supplier, supplier)
+
+
+def _suppliers_from(per_supplier: DataFrame, supplier: DataFrame) -> DataFrame:
     attrs = supplier.select("supplier_id", F.col("name").alias("supplier_name"), "country")
     return per_supplier.join(attrs, "supplier_id").select(
         F.col("supplier_id").cast("bigint").alias("supplier_id"),
@@ -150,7 +169,11 @@ def report_suppliers(fact: DataFrame, supplier: DataFrame, product: DataFrame) -
 
 def report_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Rating, review count and units sold per sold product id."""
-    return product_sales(fact, product).select(
+    return _quality_from(product_sales(fact, product))
+
+
+def _quality_from(sold: DataFrame) -> DataFrame:
+    return sold.select(
         F.col("product_id").cast("bigint").alias("product_id"),
         F.col("name").alias("product_name"),
         "category",
@@ -215,3 +238,88 @@ def _star_aliases(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
         else:
             raise KeyError(f"star has no {' or '.join(candidates)} table")
     return out
+
+
+# Shared roll-ups ---------------------------------------------------------------------------
+
+# The per-key partial sums the six reports start from, as grouping sets.
+ROLLUP_COLUMNS = ["product_id", "customer_id", "store_id", "supplier_id", "year", "month"]
+ROLLUP_SETS = {
+    "product": ["product_id"],
+    "customer": ["customer_id"],
+    "store": ["store_id"],
+    "month": ["year", "month"],
+    "supplier_product": ["supplier_id", "product_id"],
+}
+
+
+def _grouping_id(columns: list[str]) -> int:
+    # Spark's grouping_id sets one bit per grouping column left out of the set,
+    # the first column being the most significant bit.
+    n = len(ROLLUP_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(ROLLUP_COLUMNS) if c not in columns)
+
+
+def sales_rollups(fact: DataFrame) -> DataFrame:
+    """Every per-key partial sum of the reports from one scan of the fact.
+
+    One grouping-sets aggregation (per product, customer, store, month, and
+    supplier and product) replaces one fact scan per report; ``_set`` names
+    the grouping set of each row. The result is small next to the fact: one
+    row per key of each set.
+    """
+    rows = fact.select(
+        *ROLLUP_COLUMNS[:4],
+        F.year("sale_date").cast("int").alias("year"),
+        F.month("sale_date").cast("int").alias("month"),
+        "quantity",
+        "total_price",
+    )
+    sets = list(ROLLUP_SETS.values())
+    by_id = {_grouping_id(cols): name for name, cols in ROLLUP_SETS.items()}
+    set_name = F.lit(None).cast("string")
+    for gid, name in by_id.items():
+        set_name = F.when(F.grouping_id() == gid, F.lit(name)).otherwise(set_name)
+    return rows.groupingSets(sets, *ROLLUP_COLUMNS).agg(
+        F.sum("quantity").alias("_units"),
+        F.sum("total_price").alias("_revenue"),
+        F.count("total_price").alias("_priced"),
+        F.count(F.lit(1)).alias("_sales"),
+        set_name.alias("_set"),
+    )
+
+
+def _rollup(rollups: DataFrame, name: str, not_null: list[str]) -> DataFrame:
+    keep = rollups.where(F.col("_set") == name)
+    for c in not_null:
+        keep = keep.where(F.col(c).isNotNull())
+    return keep.select(*ROLLUP_SETS[name], "_units", "_revenue", "_priced", "_sales")
+
+
+def reports_from_rollups(rollups: DataFrame, star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six reports from ``sales_rollups`` and the star's dimensions.
+
+    Gives the same rows as ``all_reports``; use it when the roll-ups are
+    stored or checkpointed, so the fact is scanned once for all six.
+    """
+    t = _star_aliases(star)
+    per_product = _rollup(rollups, "product", ["product_id"])
+    attrs = t["product"].select("product_id", "name", "category", "rating", "reviews", "price")
+    sold = per_product.join(attrs, "product_id")
+    pairs = _rollup(rollups, "supplier_product", ["supplier_id", "product_id"]).join(
+        t["product"].select("product_id", "price"), "product_id"
+    )
+    per_supplier = pairs.groupBy("supplier_id").agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum(F.col("price") * F.col("_sales")).alias("_price_sum"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("_sales"))).alias("_priced"),
+        F.sum("_sales").alias("_sales"),
+    )
+    return {
+        "report_products": _products_from(sold),
+        "report_customers": _customers_from(_rollup(rollups, "customer", ["customer_id"]), t["customer"]),
+        "report_time": _months_from(_rollup(rollups, "month", [])),
+        "report_stores": _stores_from(_rollup(rollups, "store", ["store_id"]), t["store"]),
+        "report_suppliers": _suppliers_from(per_supplier, t["supplier"]),
+        "report_quality": _quality_from(sold),
+    }

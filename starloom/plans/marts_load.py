@@ -12,18 +12,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.audit import row_count_audit
-from starloom.operators.marts import REPORT_SORT_KEYS, all_reports
+from starloom.operators.marts import REPORT_SORT_KEYS, reports_from_rollups, sales_rollups
 from starloom.sources.catalog import Catalog
 from starloom.sources.store import TableStore
 
 REPORT_ORDER = list(REPORT_SORT_KEYS)
 
 
+ROLLUP_TABLE = "sales_rollups"
+
+
+def _fact(star: dict[str, DataFrame]) -> DataFrame:
+    return star["fact_sales"] if "fact_sales" in star else star["star_sale"]
+
+
 def build_marts(
     star: dict[str, DataFrame], store: TableStore, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Write the six reports; return (mart_name, row_count) of what was written."""
-    reports = all_reports(star)
+    """Write the six reports; return (mart_name, row_count) of what was written.
+
+    The fact is scanned once: its per-key partial sums for all six reports are
+    written as one roll-up table, and each report is finished from that table
+    and its dimension.
+    """
+    store.write(ROLLUP_TABLE, sales_rollups(_fact(star)))
+    reports = reports_from_rollups(store.read(ROLLUP_TABLE), star)
     for name in REPORT_ORDER:
         sort_key = catalog.sort_key(name) if catalog is not None else REPORT_SORT_KEYS[name]
         store.write(name, reports[name], sort_by=sort_key)

@@ -7,6 +7,8 @@ small, splits skewed join partitions, and coalesces small shuffle partitions.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -17,6 +19,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for checkpoints and job tables.
+
+    It is the session's ``spark.checkpoint.dir``. A local session without one
+    gets a new temporary folder; a cluster session without one is an error,
+    since a machine-local folder would not survive the loss of an executor.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def scale_conf(
     input_bytes: int,
     executors: int,

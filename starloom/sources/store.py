@@ -227,17 +227,9 @@ def job_store(spark: SparkSession, job: str) -> TableStore:
     """A fresh table store for one run of ``job``.
 
     It lives under the session's ``spark.starloom.store`` folder when that is
-    set, else under the shared ``spark.checkpoint.dir`` of the cluster. A
-    local session without either gets a new temporary folder.
+    set, else under the shared folder of ``starloom.session.shared_dir``.
     """
-    base = spark.conf.get("spark.starloom.store", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir or spark.starloom.store to a shared folder")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", base)
+    from starloom.session import shared_dir
+
+    base = spark.conf.get("spark.starloom.store", None) or shared_dir(spark)
     return TableStore(spark, f"{base.rstrip('/')}/starloom/{job}-{uuid.uuid4().hex[:12]}")

@@ -57,3 +57,16 @@ def test_approximate_count_reduces_the_fact_before_the_join(spark, sf0001):
     plan = plan_text(jobs.customers_by_country_approx(spark, sf0001))
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_rollups_give_the_same_reports_with_one_fact_scan(spark, sf0001):
+    from starloom.operators import marts
+    from starloom.operators.audit import tables_match
+    from starloom.sources.tables import read_star
+
+    star = read_star(spark, sf0001)
+    rollups = marts.sales_rollups(star["star_sale"])
+    scans = [l for l in plan_text(rollups).splitlines() if "Scan parquet" in l and "star_sale" in l]
+    assert len(scans) == 1
+    via = marts.reports_from_rollups(rollups.checkpoint(), star)
+    assert all(r["rows_as_clean"] for r in tables_match(via, marts.all_reports(star)).collect())
