@@ -66,7 +66,7 @@ def test_rollups_give_the_same_reports_with_one_fact_scan(spark, sf0001):
 
     star = read_star(spark, sf0001)
     rollups = marts.sales_rollups(star["star_sale"])
-    scans = [l for l in plan_text(rollups).splitlines() if "Scan parquet" in l and "star_sale" in l]
+    scans = [l for l in plan_text(rollups, "simple").splitlines() if "FileScan parquet" in l]
     assert len(scans) == 1
     via = marts.reports_from_rollups(rollups.checkpoint(), star)
     assert all(r["rows_as_clean"] for r in tables_match(via, marts.all_reports(star)).collect())
