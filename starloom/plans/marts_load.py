@@ -27,19 +27,25 @@ def _fact(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_marts(
-    star: dict[str, DataFrame], store: TableStore, catalog: Catalog | None = None
+    star: dict[str, DataFrame],
+    store: TableStore,
+    catalog: Catalog | None = None,
+    parallelism: int = 3,
 ) -> DataFrame:
     """Write the six reports; return (mart_name, row_count) of what was written.
 
     The fact is scanned once: its per-key partial sums for all six reports are
     written as one roll-up table, and each report is finished from that table
-    and its dimension.
+    and its dimension. The six report writes are independent; ``parallelism``
+    of them run at a time.
     """
     store.write(ROLLUP_TABLE, sales_rollups(_fact(star)))
     reports = reports_from_rollups(store.read(ROLLUP_TABLE), star)
-    for name in REPORT_ORDER:
-        sort_key = catalog.sort_key(name) if catalog is not None else REPORT_SORT_KEYS[name]
-        store.write(name, reports[name], sort_by=sort_key)
+    keys = {
+        name: catalog.sort_key(name) if catalog is not None else REPORT_SORT_KEYS[name]
+        for name in REPORT_ORDER
+    }
+    store.write_all({name: reports[name] for name in REPORT_ORDER}, keys, parallelism)
     counts = row_count_audit({name: store.read(name) for name in REPORT_ORDER})
     return counts.select(F.col("table_name").alias("mart_name"), "row_count")
 

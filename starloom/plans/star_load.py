@@ -5,9 +5,10 @@ written before the fact, so a sale never points at a dimension row that is
 not there yet. Before anything is written, the staging rows are checked for
 what the star's keys would reject (repeated or NULL sale keys, colliding
 checksum keys), for references to records that do not exist, and for values
-too long for their declared column. The violations are written as tables of
-their own next to the star; by default the load goes on, since the star keeps
-every staging row, and ``on_violation="fail"`` stops it instead.
+too long for their declared column. The violations are written, side by side,
+as tables of their own next to the star; by default the load goes on, since
+the star keeps every staging row, and ``on_violation="fail"`` stops it
+instead.
 
 A run is recorded in the store's commit log. ``resume=True`` continues the
 latest run that stopped before completing: tables it already wrote are kept
@@ -67,9 +68,10 @@ def build_star(
     if run_id is None:
         run_id = store.begin_run(JOB)
 
-    for name, violations in check_staging(staging, table_columns).items():
-        if name not in done:
-            store.write(name, violations, run_id=run_id, job=JOB)
+    found = check_staging(staging, table_columns)
+    pending = {name: df for name, df in found.items() if name not in done}
+    store.write_all(pending, parallelism=len(pending) or 1, run_id=run_id, job=JOB)
+    for name in found:
         count = store.read(name).count()
         if count:
             log.warning("%s: %d violations", name, count)

@@ -22,8 +22,10 @@ job finds the tables its stopped run already wrote.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: list[dict] | None = None
+        # Appends to the log folder must not overlap: two jobs committing into
+        # one output folder at once would clash in the output committer.
+        self._log_lock = threading.Lock()
 
     # The commit log ------------------------------------------------------------------
 
@@ -79,13 +84,14 @@ class TableStore:
         return self._cache
 
     def _append_log(self, **fields) -> None:
-        row = {f.name: fields.get(f.name) for f in LOG_SCHEMA.fields}
-        row["seq"] = _version()
-        entries = self._entries()
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path
-        )
-        entries.append(row)
+        with self._log_lock:
+            row = {f.name: fields.get(f.name) for f in LOG_SCHEMA.fields}
+            row["seq"] = _version()
+            entries = self._entries()
+            self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self._log_path
+            )
+            entries.append(row)
 
     # Whole tables ----------------------------------------------------------------------
 
@@ -110,6 +116,27 @@ class TableStore:
         self._append_log(event="table", run_id=run_id, job=job, table_name=table, location=location)
         return location
 
+    def write_all(
+        self,
+        tables: dict[str, DataFrame],
+        sort_by: dict[str, list[str]] | None = None,
+        parallelism: int = 4,
+        run_id: str | None = None,
+        job: str | None = None,
+    ) -> None:
+        """Write independent tables, up to ``parallelism`` Spark jobs at a time.
+
+        Each table is still one atomic snapshot; only their jobs overlap, which
+        keeps the cluster busy when single tables are small.
+        """
+        sort_by = sort_by or {}
+
+        def one(name: str) -> str:
+            return self.write(name, tables[name], sort_by.get(name), run_id=run_id, job=job)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(one, tables))
+
     def location(self, table: str) -> str | None:
         """The folder of the table's current snapshot, or None."""
         found = [e for e in self._entries() if e["event"] == "table" and e["table_name"] == table]
