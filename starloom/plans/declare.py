@@ -18,9 +18,8 @@ DECLARED_SCHEMA = "table_name string, position int, column_name string, spark_ty
 def declare_tables(catalog: Catalog, store: TableStore) -> DataFrame:
     """Create missing tables; return every declared table's columns as read back."""
     spark = store.spark
-    for table in catalog.tables:
-        if not store.exists(table):
-            store.write(table, spark.createDataFrame([], catalog.schema(table)))
+    missing = [t for t in catalog.tables if not store.exists(t)]
+    store.write_all({t: spark.createDataFrame([], catalog.schema(t)) for t in missing})
     rows = [
         (table, position, field.name, field.dataType.simpleString())
         for table in catalog.tables

@@ -32,14 +32,14 @@ from starloom.sources.store import TableStore
 def merge_star(staging: DataFrame, store: TableStore, batch: int | None = None) -> int:
     """Merge the staging rows of a delivery into the star; return the batch id.
 
-    All six tables are written first, dimensions before the fact as in a full
-    build; then one ledger append makes the delivery current everywhere, so a
-    merge that dies half-way leaves the star as it was.
+    All six tables are written first, side by side, and stay invisible; then
+    one ledger append makes the delivery current everywhere at once, so no
+    reader sees a sale before its dimensions, and a merge that dies half-way
+    leaves the star as it was.
     """
     batch = batch if batch is not None else store.next_batch()
     frames = build_star_frames(staging, by_file=True)
-    for name in STAR_WRITE_ORDER:
-        store.write_batch(name, frames[name], batch)
+    store.write_batches({name: frames[name] for name in STAR_WRITE_ORDER}, batch)
     store.commit_batch(batch, staging.select("file_id"))
     return batch
 

@@ -84,14 +84,21 @@ class TableStore:
         return self._cache
 
     def _append_log(self, **fields) -> None:
+        self._append_log_rows([fields])
+
+    def _append_log_rows(self, entries: list[dict]) -> None:
+        """Append log rows in one commit: all of them become visible, or none."""
         with self._log_lock:
-            row = {f.name: fields.get(f.name) for f in LOG_SCHEMA.fields}
-            row["seq"] = _version()
-            entries = self._entries()
-            self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            rows = []
+            for fields in entries:
+                row = {f.name: fields.get(f.name) for f in LOG_SCHEMA.fields}
+                row["seq"] = _version()
+                rows.append(row)
+            cache = self._entries()
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self._log_path
             )
-            entries.append(row)
+            cache.extend(rows)
 
     # Whole tables ----------------------------------------------------------------------
 
@@ -109,11 +116,15 @@ class TableStore:
         files follow the key order and Parquet min/max statistics let readers
         skip row groups by the leading key.
         """
+        location = self._write_snapshot(table, df, sort_by)
+        self._append_log(event="table", run_id=run_id, job=job, table_name=table, location=location)
+        return location
+
+    def _write_snapshot(self, table: str, df: DataFrame, sort_by: list[str] | None) -> str:
         location = f"{self.root}/{table}/v{_version():020d}-{uuid.uuid4().hex[:8]}"
         if sort_by:
             df = df.orderBy(*sort_by)
         df.write.mode("errorifexists").parquet(location)
-        self._append_log(event="table", run_id=run_id, job=job, table_name=table, location=location)
         return location
 
     def write_all(
@@ -126,16 +137,26 @@ class TableStore:
     ) -> None:
         """Write independent tables, up to ``parallelism`` Spark jobs at a time.
 
-        Each table is still one atomic snapshot; only their jobs overlap, which
-        keeps the cluster busy when single tables are small.
+        The jobs overlap, which keeps the cluster busy when single tables are
+        small; the tables are then committed together in one log append, so
+        readers see all of them replaced or none.
         """
+        if not tables:
+            return
         sort_by = sort_by or {}
+        names = list(tables)
 
         def one(name: str) -> str:
-            return self.write(name, tables[name], sort_by.get(name), run_id=run_id, job=job)
+            return self._write_snapshot(name, tables[name], sort_by.get(name))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(one, tables))
+            locations = list(pool.map(one, names))
+        self._append_log_rows(
+            [
+                {"event": "table", "run_id": run_id, "job": job, "table_name": n, "location": loc}
+                for n, loc in zip(names, locations)
+            ]
+        )
 
     def location(self, table: str) -> str | None:
         """The folder of the table's current snapshot, or None."""
@@ -197,6 +218,11 @@ class TableStore:
         location = f"{self.root}/{table}/{BATCH_COLUMN}={batch}"
         df.write.mode("errorifexists").parquet(location)
 
+    def write_batches(self, tables: dict[str, DataFrame], batch: int, parallelism: int = 6) -> None:
+        """Write several tables' rows of one delivery batch, their jobs overlapping."""
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(lambda name: self.write_batch(name, tables[name], batch), tables))
+
     def commit_batch(self, batch: int, files: DataFrame, file_column: str = "file_id") -> None:
         """Make ``batch`` current for every file in ``files``, in all tables at once.
 
