@@ -254,6 +254,14 @@ FIXED_DIMENSIONS = {name for name, d in DIMENSIONS.items() if d.few_values}
 
 STAR_WRITE_ORDER = [*DIMENSIONS, "fact_sales"]
 
+# The same order in waves: tables of one wave are independent and can be
+# written side by side; every dimension comes before the fact.
+STAR_WRITE_WAVES = [
+    ["dim_customer", "dim_seller", "dim_product"],
+    ["dim_store", "dim_supplier"],
+    ["fact_sales"],
+]
+
 
 def build_star_frames(staging: DataFrame, by_file: bool = False) -> dict[str, DataFrame]:
     """The five dimensions and the fact, in the order they must be written.

@@ -10,9 +10,12 @@ as tables of their own next to the star; by default the load goes on, since
 the star keeps every staging row, and ``on_violation="fail"`` stops it
 instead.
 
-A run is recorded in the store's commit log. ``resume=True`` continues the
-latest run that stopped before completing: tables it already wrote are kept
-and only the rest are written, in the same order.
+Tables are written in waves (customer, seller and product dimensions; store
+and supplier dimensions; the fact): the tables of a wave are written side by
+side and committed together. A run is recorded in the store's commit log.
+``resume=True`` continues the latest run that stopped before completing:
+tables it already wrote are kept and only the rest are written, in the same
+order.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starloom.operators import checks
-from starloom.operators.star import STAR_WRITE_ORDER, build_star_frames
+from starloom.operators.star import STAR_WRITE_ORDER, STAR_WRITE_WAVES, build_star_frames
 from starloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -58,8 +61,8 @@ def build_star(
 ) -> dict[str, DataFrame]:
     """Write the star built from ``staging`` to ``store``; return its tables.
 
-    ``on_written`` is called with each table name right after it is committed,
-    for progress reporting.
+    ``on_written`` is called with each table name, in write order, right after
+    its wave is committed, for progress reporting.
     """
     if on_violation not in ("report", "fail"):
         raise ValueError("on_violation must be 'report' or 'fail'")
@@ -79,11 +82,11 @@ def build_star(
                 raise StarViolations(f"{name}: {count} violations; see that table in {store.root}")
 
     frames = build_star_frames(staging)
-    for name in STAR_WRITE_ORDER:
-        if name in done:
-            continue
-        store.write(name, frames[name], run_id=run_id, job=JOB)
-        if on_written is not None:
-            on_written(name)
+    for wave in STAR_WRITE_WAVES:
+        pending = [name for name in wave if name not in done]
+        store.write_all({name: frames[name] for name in pending}, run_id=run_id, job=JOB)
+        for name in pending:
+            if on_written is not None:
+                on_written(name)
     store.complete_run(run_id, JOB)
     return {name: store.read(name) for name in STAR_WRITE_ORDER}
