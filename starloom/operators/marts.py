@@ -33,9 +33,10 @@ REPORT_SORT_KEYS = {
 
 
 def _sales_per(fact: DataFrame, *keys: str) -> DataFrame:
-    """Partial sums of the fact per key: units, exact revenue, counts."""
+    """Partial sums of the fact per key: units (when present), exact revenue, counts."""
+    units = [F.sum("quantity").alias("_units")] if "quantity" in fact.columns else []
     return fact.groupBy(*keys).agg(
-        F.sum("quantity").alias("_units"),
+        *units,
         F.sum("total_price").alias("_revenue"),
         F.count("total_price").alias("_priced"),
         F.count(F.lit(1)).alias("_sales"),
@@ -101,8 +102,7 @@ def report_time(fact: DataFrame) -> DataFrame:
     are absent.
     """
     dated = fact.select(
-        F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "total_price",
-        "quantity",
+        F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "total_price"
     )
     return _months_from(_sales_per(dated, "year", "month"))
 

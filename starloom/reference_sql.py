@@ -62,13 +62,3 @@ def reference_sql(query: str) -> str:
     if not ctes:
         return body
     return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n)"
-
-
-def available() -> list[str]:
-    """Names of all jobs that have reference SQL."""
-    names = set(_SAME_AS)
-    for package in _PACKAGES:
-        for f in resources.files(package).iterdir():
-            if f.name.endswith(".sql"):
-                names.add(f.name.removesuffix(".sql"))
-    return sorted(names)

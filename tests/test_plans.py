@@ -35,7 +35,8 @@ def test_top_lists_plan_as_take_ordered(spark, sf0001):
 def test_monthly_report_reads_only_the_columns_it_needs(spark, sf0001):
     plan = plan_text(jobs.report_time(spark, sf0001))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line]
-    assert scan and "customer_id" not in scan[0] and "sale_date" in scan[0]
+    assert scan and "customer_id" not in scan[0] and "quantity" not in scan[0]
+    assert "sale_date" in scan[0] and "total_price" in scan[0]
 
 
 def test_product_report_does_not_read_descriptions(spark, sf0001):
