@@ -32,6 +32,7 @@ from starloom.functions import (
     checksum_key,
     parse_date,
     record_key,
+    wide_key,
 )
 
 STORE_ATTRIBUTES = [
@@ -49,12 +50,14 @@ def staging_record_key(column: str = "id", stride: int = 1000) -> Column:
     return record_key(F.col("file_id"), as_integer(F.col(column)), stride)
 
 
-def store_key() -> Column:
-    return checksum_key(*STORE_ATTRIBUTES)
+def store_key(wide: bool = False) -> Column:
+    """The store key: CRC-32 of the seven attributes, or the 60-bit key with ``wide``."""
+    return (wide_key if wide else checksum_key)(*STORE_ATTRIBUTES)
 
 
-def supplier_key() -> Column:
-    return checksum_key(*SUPPLIER_ATTRIBUTES)
+def supplier_key(wide: bool = False) -> Column:
+    """The supplier key: CRC-32 of the seven attributes, or the 60-bit key with ``wide``."""
+    return (wide_key if wide else checksum_key)(*SUPPLIER_ATTRIBUTES)
 
 
 def dedup_by_key(df: DataFrame, key: str | list[str], few_values: bool = False) -> DataFrame:
@@ -94,22 +97,29 @@ class Dimension:
 
     name: str
     key_name: str
-    key: Callable[[int], Column]
+    key: Callable[[int, bool], Column]
     columns: dict[str, Callable[[], Column] | str]
     few_values: bool = False
 
-    def mapping(self, stride: int) -> dict[str, Column | str]:
-        out: dict[str, Column | str] = {self.key_name: self.key(stride)}
+    def mapping(self, stride: int, wide: bool = False) -> dict[str, Column | str]:
+        out: dict[str, Column | str] = {self.key_name: self.key(stride, wide)}
         for target, source in self.columns.items():
             out[target] = source if isinstance(source, str) else source()
         return out
 
 
 def build_dimension(
-    staging: DataFrame, dim: Dimension, stride: int = 1000, by_file: bool = False
+    staging: DataFrame,
+    dim: Dimension,
+    stride: int = 1000,
+    by_file: bool = False,
+    wide_keys: bool = False,
 ) -> DataFrame:
-    """One row per key (per file and key with ``by_file``); NULL keys are left out."""
-    mapping = dim.mapping(stride)
+    """One row per key (per file and key with ``by_file``); NULL keys are left out.
+
+    ``wide_keys`` keys stores and suppliers by the 60-bit key instead of CRC-32.
+    """
+    mapping = dim.mapping(stride, wide_keys)
     if by_file:
         mapping = {"file_id": "file_id", **mapping}
     rows = project_rename(staging, mapping).where(F.col(dim.key_name).isNotNull())
@@ -125,7 +135,7 @@ def _money(column: str) -> Callable[[], Column]:
     return lambda: as_decimal(F.col(column), 10, 2)
 
 
-def _record(stride: int) -> Column:
+def _record(stride: int, _wide: bool) -> Column:
     return staging_record_key("id", stride)
 
 
@@ -185,7 +195,7 @@ PRODUCT = Dimension(
 STORE = Dimension(
     "dim_store",
     "store_id",
-    lambda _stride: store_key(),
+    lambda _stride, wide: store_key(wide),
     {c.removeprefix("store_"): c for c in STORE_ATTRIBUTES},
     few_values=True,
 )
@@ -193,7 +203,7 @@ STORE = Dimension(
 SUPPLIER = Dimension(
     "dim_supplier",
     "supplier_id",
-    lambda _stride: supplier_key(),
+    lambda _stride, wide: supplier_key(wide),
     {c.removeprefix("supplier_"): c for c in SUPPLIER_ATTRIBUTES},
     few_values=True,
 )
@@ -216,17 +226,19 @@ def dim_product(staging: DataFrame, stride: int = 1000, by_file: bool = False) -
     return build_dimension(staging, PRODUCT, stride, by_file)
 
 
-def dim_store(staging: DataFrame, by_file: bool = False) -> DataFrame:
+def dim_store(staging: DataFrame, by_file: bool = False, wide_keys: bool = False) -> DataFrame:
     """Stores keyed by the checksum of their seven attributes."""
-    return build_dimension(staging, STORE, by_file=by_file)
+    return build_dimension(staging, STORE, by_file=by_file, wide_keys=wide_keys)
 
 
-def dim_supplier(staging: DataFrame, by_file: bool = False) -> DataFrame:
+def dim_supplier(staging: DataFrame, by_file: bool = False, wide_keys: bool = False) -> DataFrame:
     """Suppliers keyed by the checksum of their seven attributes."""
-    return build_dimension(staging, SUPPLIER, by_file=by_file)
+    return build_dimension(staging, SUPPLIER, by_file=by_file, wide_keys=wide_keys)
 
 
-def fact_sales(staging: DataFrame, stride: int = 1000, by_file: bool = False) -> DataFrame:
+def fact_sales(
+    staging: DataFrame, stride: int = 1000, by_file: bool = False, wide_keys: bool = False
+) -> DataFrame:
     """One typed sale per staging row, repeats kept; a single narrow projection.
 
     ``total_price`` is the exported total, never price times quantity. With
@@ -239,8 +251,8 @@ def fact_sales(staging: DataFrame, stride: int = 1000, by_file: bool = False) ->
         staging_record_key("sale_customer_id", stride).alias("customer_id"),
         staging_record_key("sale_seller_id", stride).alias("seller_id"),
         staging_record_key("sale_product_id", stride).alias("product_id"),
-        store_key().alias("store_id"),
-        supplier_key().alias("supplier_id"),
+        store_key(wide_keys).alias("store_id"),
+        supplier_key(wide_keys).alias("supplier_id"),
         parse_date("sale_date").alias("sale_date"),
         as_integer("sale_quantity").alias("quantity"),
         as_decimal("sale_total_price", 10, 2).alias("total_price"),
@@ -263,12 +275,19 @@ STAR_WRITE_WAVES = [
 ]
 
 
-def build_star_frames(staging: DataFrame, by_file: bool = False) -> dict[str, DataFrame]:
+def build_star_frames(
+    staging: DataFrame, by_file: bool = False, wide_keys: bool = False
+) -> dict[str, DataFrame]:
     """The five dimensions and the fact, in the order they must be written.
 
     With ``by_file`` every row keeps its export file's ``file_id`` and
-    dimensions hold one row per (file, key), for loading file by file.
+    dimensions hold one row per (file, key), for loading file by file. With
+    ``wide_keys`` stores and suppliers get 60-bit keys, for entity lists large
+    enough that CRC-32 would collide.
     """
-    frames = {name: build_dimension(staging, d, by_file=by_file) for name, d in DIMENSIONS.items()}
-    frames["fact_sales"] = fact_sales(staging, by_file=by_file)
+    frames = {
+        name: build_dimension(staging, d, by_file=by_file, wide_keys=wide_keys)
+        for name, d in DIMENSIONS.items()
+    }
+    frames["fact_sales"] = fact_sales(staging, by_file=by_file, wide_keys=wide_keys)
     return frames

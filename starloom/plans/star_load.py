@@ -58,11 +58,13 @@ def build_star(
     on_violation: str = "report",
     resume: bool = False,
     on_written: Callable[[str], None] | None = None,
+    wide_keys: bool = False,
 ) -> dict[str, DataFrame]:
     """Write the star built from ``staging`` to ``store``; return its tables.
 
     ``on_written`` is called with each table name, in write order, right after
-    its wave is committed, for progress reporting.
+    its wave is committed, for progress reporting. ``wide_keys`` keys stores
+    and suppliers by 60-bit keys instead of CRC-32.
     """
     if on_violation not in ("report", "fail"):
         raise ValueError("on_violation must be 'report' or 'fail'")
@@ -81,7 +83,7 @@ def build_star(
             if on_violation == "fail":
                 raise StarViolations(f"{name}: {count} violations; see that table in {store.root}")
 
-    frames = build_star_frames(staging)
+    frames = build_star_frames(staging, wide_keys=wide_keys)
     for wave in STAR_WRITE_WAVES:
         pending = [name for name in wave if name not in done]
         store.write_all({name: frames[name] for name in pending}, run_id=run_id, job=JOB)

@@ -197,3 +197,14 @@ def test_sales_trends_levels(spark):
         ("month", 2021, 5): 1, ("month", 2021, 6): 1, ("month", None, None): 1,
         ("year", 2021, None): 2, ("year", None, None): 1,
     }
+
+
+def test_wide_keys_separate_a_crc32_collision(spark):
+    # 'plumless' and 'buckeroo' have the same CRC-32 when the other six values are NULL.
+    rows = [{"id": "1", "store_name": "plumless"}, {"id": "2", "store_name": "buckeroo"}]
+    staging = staging_rows(spark, rows)
+    assert star_ops.dim_store(staging).count() == 1
+    wide = star_ops.dim_store(staging, wide_keys=True)
+    assert wide.count() == 2
+    fact = star_ops.fact_sales(staging, wide_keys=True)
+    assert fact.join(wide, "store_id").count() == 2
