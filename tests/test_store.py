@@ -52,3 +52,17 @@ def test_batches_replace_redelivered_files_only(spark, scratch):
     assert sorted(r["v"] for r in store.read_current("t").collect()) == ["a", "b", "c"]
     store.commit_batch(2, second.select("file_id"))
     assert sorted(r["v"] for r in store.read_current("t").collect()) == ["a", "d"]
+
+
+def test_a_failed_table_leaves_its_whole_group_uncommitted(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, scratch)
+    store.write("a", spark.range(2))
+    broken = spark.range(3).select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
+    with pytest.raises(Exception):
+        store.write_all({"a": spark.range(9), "b": broken})
+    again = TableStore(spark, scratch)
+    assert again.read("a").count() == 2
+    assert not again.exists("b")
