@@ -63,12 +63,19 @@ def scale_conf(
     }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starloom") -> SparkSession:
-    """A local session for development and tests, with the recommended settings."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "starloom", driver_memory: str = "8g"
+) -> SparkSession:
+    """A local session for development and tests, with the recommended settings.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    of the whole application.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for k, v in RECOMMENDED_CONF.items():
