@@ -89,7 +89,9 @@ def start_monthly_stream(
     totals = monthly_totals(sales.select("sale_date", "total_price"))
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        store.write(MONTHLY_TABLE, finish_monthly(batch), sort_by=["year", "month"])
+        # One row per calendar month: a single sorted file, with no range sampling.
+        monthly = finish_monthly(batch).coalesce(1).sortWithinPartitions("year", "month")
+        store.write(MONTHLY_TABLE, monthly)
 
     writer = (
         totals.writeStream.outputMode("complete")
