@@ -27,6 +27,10 @@ from starloom.sources.store import TableStore
 
 MONTHLY_TABLE = "report_time"
 
+# Micro-batches read at most this many new export files, so a first start over
+# a large backlog runs as many bounded batches rather than one huge one.
+FILES_PER_TRIGGER = 1000
+
 
 def start_staging_stream(
     spark: SparkSession,
@@ -34,7 +38,7 @@ def start_staging_stream(
     staging_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Append the records of new export files to the Parquet staging folder.
 
@@ -82,7 +86,7 @@ def start_monthly_stream(
     store: TableStore,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Keep the monthly report in ``store`` current as export files land."""
     sales = fact_sales(stream_landing(spark, landing, files_per_trigger))

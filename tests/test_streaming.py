@@ -58,3 +58,15 @@ def test_monthly_stream_equals_the_batch_report(spark, scratch):
     batch = sorted(map(tuple, report_time(fact_sales(read_landing(spark, landing))).collect()), key=str)
     assert streamed == batch
     assert (2021, 1, 15.0, 5.0, 3) in streamed
+
+
+def test_a_backlog_is_read_in_bounded_batches(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name, rows in FILES:
+        _export(landing, name, rows)
+    out, ckpt = os.path.join(scratch, "staging"), os.path.join(scratch, "ckpt")
+    query = landing_stream.start_staging_stream(spark, landing, out, ckpt, files_per_trigger=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= len(FILES)
+    assert spark.read.parquet(out).count() == 6
