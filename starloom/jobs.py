@@ -34,35 +34,42 @@ def _staging(spark: SparkSession, tables_dir: str, keep_source: bool = False) ->
 
 
 def report_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and revenue per product name, category, rating and review count."""
     t = _star(spark, tables_dir, "star_sale", "star_product")
     return marts.report_products(t["star_sale"], t["star_product"])
 
 
 def report_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend, mean sale and number of sales per buying customer id."""
     t = _star(spark, tables_dir, "star_sale", "star_customer")
     return marts.report_customers(t["star_sale"], t["star_customer"])
 
 
 def report_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, mean sale and number of sales per calendar month."""
     return marts.report_time(read_table(spark, tables_dir, "star_sale"))
 
 
 def report_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, mean sale and number of sales per store id."""
     t = _star(spark, tables_dir, "star_sale", "star_store")
     return marts.report_stores(t["star_sale"], t["star_store"])
 
 
 def report_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, mean list price over sales and number of sales per supplier id."""
     t = _star(spark, tables_dir, "star_sale", "star_supplier", "star_product")
     return marts.report_suppliers(t["star_sale"], t["star_supplier"], t["star_product"])
 
 
 def report_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating, review count and units sold per sold product id."""
     t = _star(spark, tables_dir, "star_sale", "star_product")
     return marts.report_quality(t["star_sale"], t["star_product"])
 
 
 def report_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, mean sale and number of sales per seller id."""
     t = _star(spark, tables_dir, "star_sale", "star_seller")
     return marts.report_sellers(t["star_sale"], t["star_seller"])
 
@@ -71,82 +78,102 @@ def report_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling product ids by units."""
     return questions.top_products(report_quality(spark, tables_dir))
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and units per product category."""
     return questions.revenue_by_category(report_products(spark, tables_dir))
 
 
 def product_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating, total reviews and product count per product name and category."""
     return questions.product_rating_summary(report_quality(spark, tables_dir))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customer ids with the highest spend."""
     return questions.top_customers(report_customers(spark, tables_dir))
 
 
 def customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and share of buying customers per country."""
     return questions.customers_by_country(report_customers(spark, tables_dir))
 
 
 def customer_avg_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean sale value per buying customer."""
     return questions.customer_avg_check(report_customers(spark, tables_dir))
 
 
 def sales_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly and yearly revenue and sales, with a level marker."""
     return questions.sales_trends(report_time(spark, tables_dir))
 
 
 def period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue against the month before and the same month a year before."""
     return questions.period_comparison(report_time(spark, tables_dir))
 
 
 def monthly_avg_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean sale value per calendar month."""
     return questions.monthly_avg_order(report_time(spark, tables_dir))
 
 
 def top_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five stores with the highest revenue."""
     return questions.top_stores(report_stores(spark, tables_dir))
 
 
 def sales_by_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store revenue and sales per city within country, and per country."""
     return questions.sales_by_geography(report_stores(spark, tables_dir))
 
 
 def store_avg_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean sale value per store with sales."""
     return questions.store_avg_check(report_stores(spark, tables_dir))
 
 
 def top_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five suppliers with the highest revenue."""
     return questions.top_suppliers(report_suppliers(spark, tables_dir))
 
 
 def supplier_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean list price of the products each supplier sold, once per sale."""
     return questions.supplier_avg_price(report_suppliers(spark, tables_dir))
 
 
 def sales_by_supplier_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and sales per supplier country."""
     return questions.sales_by_supplier_country(report_suppliers(spark, tables_dir))
 
 
 def rating_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest- and ten lowest-rated sold products."""
     return questions.rating_extremes(report_quality(spark, tables_dir))
 
 
 def rating_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of rating and units sold over sold products."""
     return questions.rating_sales_correlation(report_quality(spark, tables_dir))
 
 
 def most_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sold products with the most reviews."""
     return questions.most_reviewed_products(report_quality(spark, tables_dir))
 
 
 def sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total revenue, months covered, and the months with the fewest and most sales."""
     return questions.sales_summary(report_time(spark, tables_dir))
 
 
 def customers_by_country_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per country, from sketches."""
     t = _star(spark, tables_dir, "star_sale", "star_customer")
     return audit.customers_by_country_approx(t["star_sale"], t["star_customer"])
 
@@ -155,26 +182,32 @@ def customers_by_country_approx(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension built from the exported records."""
     return star_ops.dim_customer(_staging(spark, tables_dir))
 
 
 def dim_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seller dimension built from the exported records."""
     return star_ops.dim_seller(_staging(spark, tables_dir))
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed product dimension built from the exported records."""
     return star_ops.dim_product(_staging(spark, tables_dir))
 
 
 def dim_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store dimension, keyed by attribute checksum, from the exported records."""
     return star_ops.dim_store(_staging(spark, tables_dir))
 
 
 def dim_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The supplier dimension, keyed by attribute checksum, from the exported records."""
     return star_ops.dim_supplier(_staging(spark, tables_dir))
 
 
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact built from the exported records, one row per record."""
     return star_ops.fact_sales(_staging(spark, tables_dir))
 
 
@@ -182,45 +215,54 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys in the exported records that would break the star's primary keys."""
     return checks.primary_key_violations(_staging(spark, tables_dir))
 
 
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales in the exported records whose references name no record."""
     return checks.foreign_key_violations(_staging(spark, tables_dir))
 
 
 def column_length_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.column_length_violations(
-        _staging(spark, tables_dir, keep_source=True), read_table(spark, tables_dir, "table_columns")
-    )
+    """Exported values too long for the declared column they load into."""
+    staging = _staging(spark, tables_dir, keep_source=True)
+    return checks.column_length_violations(staging, read_table(spark, tables_dir, "table_columns"))
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported records delivered more than once."""
     return checks.duplicate_records(_staging(spark, tables_dir, keep_source=True))
 
 
 def store_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores under several keys only through case or spacing."""
     return checks.store_variants(_staging(spark, tables_dir))
 
 
 def supplier_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suppliers under several keys only through case or spacing."""
     return checks.supplier_variants(_staging(spark, tables_dir))
 
 
 def customer_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People recorded under several customer ids."""
     t = _star(spark, tables_dir, "star_sale", "star_customer")
     return checks.customer_variants(t["star_sale"], t["star_customer"])
 
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: accepted, file number, record count and id range."""
     return checks.landing_file_audit(read_table(spark, tables_dir, "sale_records"))
 
 
 def star_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales in the stored star whose keys have no dimension row."""
     return checks.star_reference_violations(read_star(spark, tables_dir))
 
 
 def star_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated or NULL primary keys in the stored star."""
     return checks.star_key_violations(read_star(spark, tables_dir))
 
 
@@ -232,16 +274,19 @@ def _all_reports(spark: SparkSession, star: dict[str, DataFrame]) -> dict[str, D
 
 
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the stored star tables and the six reports."""
     star = read_star(spark, tables_dir)
     return audit.row_count_audit({**star, **_all_reports(spark, star)})
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and sales of the fact against each report."""
     star = read_star(spark, tables_dir)
     return audit.revenue_reconciliation(star["star_sale"], _all_reports(spark, star))
 
 
 def mart_not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs in report columns declared non-nullable."""
     star = read_star(spark, tables_dir)
     return checks.mart_null_counts(
         _all_reports(spark, star), read_table(spark, tables_dir, "table_columns")
@@ -286,5 +331,6 @@ def mart_sorted_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staging_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the values that fail their typing rule to a quarantine table."""
     store = job_store(spark, "staging_cast_failures")
-    store.write(QUARANTINE_TABLE, checks.cast_failures(_staging(spark, tables_dir, keep_source=True)))
+    failures = checks.cast_failures(_staging(spark, tables_dir, keep_source=True))
+    store.write(QUARANTINE_TABLE, failures)
     return store.read(QUARANTINE_TABLE)
