@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, exact_dedup, sharding, token_counts, url_rules
+from starloom.llm import (
+    byte_bpe, decontamination, exact_dedup, language_id, licences, ngram_join, sharding, token_counts, toxicity, url_rules,
+)
 from starloom.sources.tables import read_table
 
 # Texts with more tokens than this do not fit the model's context.
@@ -62,3 +64,31 @@ def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The copy that stays of every group of equal documents."""
     return exact_dedup.exact_copies(read_table(spark, tables_dir, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    return toxicity.score_documents(documents, toxicity.learn(documents, read_table(spark, tables_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from documents with a known one."""
+    documents = read_table(spark, tables_dir, "documents")
+    return language_id.identify_languages(documents, language_id.learn(documents))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages that occur in documents."""
+    return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in documents."""
+    documents = read_table(spark, tables_dir, "documents")
+    return licences.licence_notices(documents, licences.learn(documents))
