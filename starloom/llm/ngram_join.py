@@ -15,7 +15,7 @@ The boundary is the largest size whose subsets cost less than its postings.
 
 Only the components are asked for, so a list needs no pair within one
 component. While the lists hold many more pairs than entries, every member is
-compared with one pivot per list only, and members that turn out linked count
+compared with a few pivots per list only, and members that turn out linked count
 as one from then on. A group of near copies thus costs a few comparisons per
 member and not per pair.
 """
@@ -48,7 +48,9 @@ ORDERED_LAST = 262_144
 COMPARISON = 16
 # Pairs per list entry up to which lists are scanned in full.
 PAIRS_PER_ENTRY = 8
-PIVOT_ROUNDS = 6
+# Pivots of a list in one round. Rounds cost several jobs each, so there are few.
+PIVOTS = 4
+PIVOT_ROUNDS = 2
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -207,6 +209,7 @@ def _heavy_links(entries: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
     """All links needed to connect the linked nodes of the inverted lists."""
     fits = (F.col("size") * BOTTOM >= F.col("other_size") * TOP) & (F.col("other_size") * BOTTOM >= F.col("size") * TOP)
     known = links.limit(1).count() > 0
+    before = None
     for turn in range(PIVOT_ROUNDS + 1):
         current = _with_component(entries, links if known else None)
         per_list = current.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
@@ -216,13 +219,17 @@ def _heavy_links(entries: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
         if not total[0]:
             return links
         current = materialise(current.join(open_lists.select("key"), "key"))
-        if total[0] <= PAIRS_PER_ENTRY * total[1] or turn == PIVOT_ROUNDS:
-            break
-        # Another pivot in every round: the node with the smallest hash.
-        pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", F.col("size").alias("other_size"), F.col("component").alias("other"))).alias("p")
-        pivots = current.groupBy("key").agg(pivot).select("key", "p.other_size", "p.other", F.col("p.node").alias("pivot"))
+        if total[0] <= PAIRS_PER_ENTRY * total[1] or turn == PIVOT_ROUNDS or (before and total[0] > before / 2):
+            break  # few pairs are left, or pivots no longer join components
+        before = total[0]
+        # Other pivots in every round: the nodes with the smallest hashes.
+        pivots = current.groupBy("key").agg(F.array(*(
+            F.min(F.struct(F.xxhash64("node", F.lit(PIVOTS * turn + i)).alias("h"), F.col("node").alias("pivot"),
+                           F.col("size").alias("other_size"), F.col("component").alias("other")))
+            for i in range(PIVOTS)
+        )).alias("p")).select("key", F.inline("p")).drop("h").distinct()
         pairs = current.join(pivots, "key").where((F.col("component") != F.col("other")) & fits).select(
-            F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+            F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
         links = materialise(links.union(_linked(pairs, sets)))
         known = True
     other = current.select("key", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("component").alias("other"))
