@@ -15,6 +15,7 @@ from starloom.functions.typing import (
     as_decimal,
     as_integer,
     file_number,
+    loaded_file_number,
     is_export_file,
     parse_date,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "cents",
     "checksum_key",
     "file_number",
+    "loaded_file_number",
     "full_name",
     "is_export_file",
     "mean_half_up",

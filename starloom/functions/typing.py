@@ -28,18 +28,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_integer(c: Column | str) -> Column:
-    """Trimmed plain decimal number truncated toward zero, as int; else NULL.
+def as_integer(c: Column | str, kind: str = "int") -> Column:
+    """Trimmed plain decimal number truncated toward zero, as ``kind``; else NULL.
 
     ``' 12 '`` and ``'12.7'`` give 12, ``'-3.9'`` gives -3, ``'34.0'`` gives 34,
-    ``'unknown'`` and values outside the int range give NULL. The integer part
+    ``'unknown'`` and values outside the range of ``kind`` give NULL. The integer part
     is cut from the text, so no rounding happens on the way.
     """
     t = F.trim(_col(c))
     whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
     # ".5" and "-.5" have no integer digits: their integer part is zero.
     whole = F.regexp_replace(whole, r"^([+-]?)$", "$10")
-    return F.when(t.rlike(PLAIN_NUMBER), whole.try_cast("int"))
+    return F.when(t.rlike(PLAIN_NUMBER), whole.try_cast(kind))
 
 
 def as_decimal(c: Column | str, precision: int, scale: int) -> Column:
@@ -64,7 +64,10 @@ def parse_date(c: Column | str) -> Column:
 
 
 def file_number(name: Column | str) -> Column:
-    """The first parenthesised integer in a file name, 0 when there is none."""
+    """The first parenthesised integer in a file name, 0 when there is none.
+
+    NULL when the number does not fit an int.
+    """
     n = _col(name)
     return (
         F.when(n.rlike(FILE_NUMBER), F.regexp_extract(n, FILE_NUMBER, 1).try_cast("int"))
@@ -73,6 +76,16 @@ def file_number(name: Column | str) -> Column:
     )
 
 
+def loaded_file_number(name: Column | str) -> Column:
+    """``file_number`` for rows that are loaded: a number that does not fit is an error.
+
+    Without its number a file's rows would have no keys and vanish from the star.
+    """
+    n = _col(name)
+    message = F.concat(F.lit("The number in this file name does not fit file_id: "), n)
+    return F.coalesce(file_number(n), F.when(n.isNotNull(), F.raise_error(message).cast("int")))
+
+
 def is_export_file(name: Column | str) -> Column:
     """True for names ending in ``.csv`` in any letter case (not ``.csv.bak``)."""
     return F.lower(_col(name)).endswith(".csv")

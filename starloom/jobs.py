@@ -20,6 +20,7 @@ from starloom.sources.store import job_store
 from starloom.sources.tables import read_star, read_table
 
 QUARANTINE_TABLE = "quarantine_cast_failures"
+TYPED_TABLE = "typed_staging"
 
 
 def _star(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -329,8 +330,8 @@ def mart_sorted_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the values that fail their typing rule to a quarantine table."""
+    """Load the typed rows, and write the values that fail their rule to a quarantine table."""
     store = job_store(spark, "staging_cast_failures")
-    failures = checks.cast_failures(_staging(spark, tables_dir, keep_source=True))
-    store.write(QUARANTINE_TABLE, failures)
+    staging = _staging(spark, tables_dir, keep_source=True)
+    store.write_all({QUARANTINE_TABLE: checks.cast_failures(staging), TYPED_TABLE: checks.typed_rows(staging)})
     return store.read(QUARANTINE_TABLE)

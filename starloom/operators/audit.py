@@ -41,7 +41,7 @@ def revenue_reconciliation(fact: DataFrame, reports: dict[str, DataFrame]) -> Da
     """
     r = reports
     rows = [
-        _totals("star_sale", fact, F.col("total_price"), F.col("quantity"), F.lit(1)),
+        _totals("star_sale", fact, F.col("total_price"), F.col("quantity"), F.lit(1)).fillna(0, ["sales"]),
         _totals("report_products", r["report_products"], cents(F.col("revenue")), F.col("total_sold")),
         _totals("report_quality", r["report_quality"], units=F.col("total_sold")),
         _totals(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import (
@@ -157,15 +157,19 @@ def column_length_violations(staging: DataFrame, table_columns: DataFrame) -> Da
     return staging.select(origin, "id", F.explode(found).alias("v")).select(origin, "id", "v.*")
 
 
+def _record_number(c: Column) -> Column:
+    return as_integer(c, "bigint")
+
+
 # Staging column -> the typing rule it loads with.
 TYPED_COLUMNS = {
-    "id": as_integer,
+    "id": _record_number,
     "customer_age": as_integer,
     "product_quantity": as_integer,
     "product_reviews": as_integer,
-    "sale_customer_id": as_integer,
-    "sale_seller_id": as_integer,
-    "sale_product_id": as_integer,
+    "sale_customer_id": _record_number,
+    "sale_seller_id": _record_number,
+    "sale_product_id": _record_number,
     "sale_quantity": as_integer,
     "product_price": lambda c: as_decimal(c, 10, 2),
     "product_weight": lambda c: as_decimal(c, 10, 2),
@@ -177,6 +181,11 @@ TYPED_COLUMNS = {
 }
 
 
+def typed_rows(staging: DataFrame) -> DataFrame:
+    """Staging rows with every typed column typed; values that fail are NULL."""
+    return staging.withColumns({c: rule(F.col(c)) for c, rule in TYPED_COLUMNS.items()})
+
+
 def cast_failures(staging: DataFrame) -> DataFrame:
     """Values present in staging that their typing rule turns into NULL.
 
@@ -311,7 +320,7 @@ def landing_file_audit(records: DataFrame) -> DataFrame:
     ``shared_number`` flags files whose number another accepted file also
     carries: their record keys collide. The window runs over one row per file.
     """
-    ids = as_integer(F.col("id")).cast("bigint")
+    ids = as_integer(F.col("id"), "bigint")
     per_file = records.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.min(ids).alias("min_id"),

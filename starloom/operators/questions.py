@@ -208,6 +208,9 @@ def rating_sales_correlation(quality: DataFrame) -> DataFrame:
         F.col("rating").cast("double").alias("x"), F.col("total_sold").cast("double").alias("y")
     )
     r = F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y"))
+    # A constant side has no correlation; its deviation need not come out as exactly 0.
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    r = F.when(varies, r)
     # Clamp rounding noise into [-1, 1]; least/greatest skip NULLs, so keep NULL apart.
     clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return pairs.agg(F.count(F.lit(1)).alias("pairs"), clamped.alias("correlation"))

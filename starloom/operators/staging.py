@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions import file_number, is_export_file
+from starloom.functions import is_export_file, loaded_file_number
 
 # The 50 columns of one exported sale record, in export order.
 EXPORT_COLUMNS = [
@@ -53,7 +53,7 @@ def staging_from_records(records: DataFrame, keep_source: bool = False) -> DataF
     for reports that point back at the delivered file.
     """
     rows = records.where(is_export_file(F.col("source_file"))).withColumn(
-        "file_id", file_number(F.col("source_file"))
+        "file_id", loaded_file_number(F.col("source_file"))
     )
     lead = ["source_file"] if keep_source else []
     return rows.select(*lead, *STAGING_COLUMNS)

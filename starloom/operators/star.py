@@ -47,7 +47,7 @@ SUPPLIER_ATTRIBUTES = [
 
 def staging_record_key(column: str = "id", stride: int = 1000) -> Column:
     """The global key of a staging value: ``file_id * stride + <column> as integer``."""
-    return record_key(F.col("file_id"), as_integer(F.col(column)), stride)
+    return record_key(F.col("file_id"), as_integer(F.col(column), "bigint"), stride)
 
 
 def store_key(wide: bool = False) -> Column:

@@ -9,7 +9,7 @@ from starloom.plans.marts_load import REPORT_ORDER, build_marts
 from starloom.plans.star_load import build_star
 from starloom.operators.star import STAR_WRITE_ORDER
 from starloom.sources.catalog import Catalog
-from starloom.sources.landing import read_landing
+from starloom.sources.landing import exact_header_session, read_landing
 from starloom.sources.store import TableStore
 
 STAGING_TABLE = "mock_data"
@@ -22,7 +22,7 @@ def load_staging(spark: SparkSession, landing: str, store: TableStore) -> DataFr
     the staging table, replacing any earlier load. Returns the staging rows as
     written.
     """
-    store.write(STAGING_TABLE, read_landing(spark, landing))
+    store.write(STAGING_TABLE, read_landing(exact_header_session(spark), landing))
     return store.read(STAGING_TABLE)
 
 

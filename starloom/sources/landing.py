@@ -17,9 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions import file_number
+from starloom.functions import loaded_file_number
 from starloom.operators.staging import EXPORT_SCHEMA, STAGING_COLUMNS
 
+# The file source forgets files older than this, counted back from the newest
+# file seen, and would skip one that arrives late with an old time stamp.
+KEEP_FILES = "36500d"
+
 EXPORT_GLOB = "*.[cC][sS][vV]"
 
 CSV_READ_OPTIONS = {
@@ -36,7 +40,7 @@ CSV_READ_OPTIONS = {
 
 def _with_file_id(rows: DataFrame) -> DataFrame:
     # The file name in _metadata is URL-encoded, but parentheses and digits survive.
-    return rows.withColumn("file_id", file_number(F.col("_metadata.file_name"))).select(
+    return rows.withColumn("file_id", loaded_file_number(F.col("_metadata.file_name"))).select(
         *STAGING_COLUMNS
     )
 
@@ -47,9 +51,16 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _with_file_id(rows)
 
 
+def exact_header_session(spark: SparkSession) -> SparkSession:
+    """A session in which a header that differs in letter case only is an error too."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def stream_landing(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as an unbounded stream over files arriving in ``folder``."""
-    reader = spark.readStream.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS)
+    reader = spark.readStream.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).option("maxFileAge", KEEP_FILES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return _with_file_id(reader.csv(folder))

@@ -72,7 +72,9 @@ class TableStore:
         """The commit log as a DataFrame (empty before the first commit)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _entries(self) -> list[dict]:
@@ -123,7 +125,8 @@ class TableStore:
     def _write_snapshot(self, table: str, df: DataFrame, sort_by: list[str] | None) -> str:
         location = f"{self.root}/{table}/v{_version():020d}-{uuid.uuid4().hex[:8]}"
         if sort_by:
-            df = df.orderBy(*sort_by)
+            # The row hash lets the rows of one key, however many, go to several files.
+            df = df.orderBy(*sort_by, F.xxhash64(*df.columns))
         df.write.mode("errorifexists").parquet(location)
         return location
 

@@ -12,7 +12,9 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from starloom.operators.staging import EXPORT_COLUMNS
+from starloom.plans.loading import load_staging
 from starloom.sources.landing import read_landing
+from starloom.sources.store import TableStore
 
 HEADER = ",".join(EXPORT_COLUMNS)
 
@@ -52,5 +54,17 @@ def test_quotes_newlines_nulls_and_file_numbers(spark, scratch):
 def test_a_reordered_header_is_an_error(spark, scratch):
     swapped = ["customer_first_name", "id", *EXPORT_COLUMNS[2:]]
     _write(scratch, "export (1).csv", [",".join(swapped), _record(id="1")])
-    with pytest.raises((Py4JJavaError, PySparkException, Exception)):
+    with pytest.raises((Py4JJavaError, PySparkException), match="(?i)header"):
+        read_landing(spark, scratch).collect()
+
+
+def test_a_header_in_another_letter_case_is_an_error_of_the_load(spark, scratch):
+    _write(scratch, "export (1).csv", [HEADER.upper(), _record(id="1")])
+    with pytest.raises((Py4JJavaError, PySparkException), match="(?i)header"):
+        load_staging(spark, scratch, TableStore(spark, scratch + "/store"))
+
+
+def test_a_file_number_that_does_not_fit_stops_the_load(spark, scratch):
+    _write(scratch, "export (20240115123456).csv", [HEADER, _record(id="1")])
+    with pytest.raises((Py4JJavaError, PySparkException), match="20240115123456"):
         read_landing(spark, scratch).collect()
