@@ -80,15 +80,15 @@ def induce_stems(texts: list[str], toxic: np.ndarray) -> list[str]:
     """Word beginnings that occur in toxic texts far more than chance allows.
 
     Near copies share their words, so only one text of each such group counts;
-    the group is recognised by its rarest-looking word (smallest checksum).
+    the group is recognised by the four words with the smallest checksums.
     """
-    seen: set[int] = set()
+    seen: set[tuple[int, ...]] = set()
     in_toxic: Counter[str] = Counter()
     in_clean: Counter[str] = Counter()
     documents = [0, 0]
     for text, label in zip(texts, toxic, strict=True):
         words = set(_WORDS.findall(text.lower()))
-        family = min((zlib.crc32(w.encode()) for w in words), default=0)
+        family = tuple(sorted(zlib.crc32(w.encode()) for w in words)[:4])
         if family in seen:
             continue
         seen.add(family)
