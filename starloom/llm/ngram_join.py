@@ -18,6 +18,11 @@ component. While the lists hold many more pairs than entries, every member is
 compared with a few pivots per list only, and members that turn out linked count
 as one from then on. A group of near copies thus costs a few comparisons per
 member and not per pair.
+
+Every set carries a signature: the parity of its number of shingles in each of
+256 classes. Signatures differ in no more bits than the sets differ in shingles,
+so most pairs that are no link are ruled out while lists are joined, before any
+set is looked up.
 """
 
 from __future__ import annotations
@@ -29,10 +34,10 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import components
+from starloom.llm.components import stars
 from starloom.llm.shingles import shingle_sets
 from starloom.llm.storage import bound_batches, materialise, only_ids
 
@@ -51,6 +56,8 @@ PAIRS_PER_ENTRY = 8
 # Pivots of a list in one round. Rounds cost several jobs each, so there are few.
 PIVOTS = 4
 PIVOT_ROUNDS = 2
+# A set's signature: 256 parity bits in four numbers.
+SIGNATURE = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -162,11 +169,28 @@ def _post(last: np.ndarray, ranks: np.ndarray, boundary: int):
     return post
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles in each of 256 classes, as four numbers."""
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [s for s in shingle_sets(batch.column(0).to_pylist()) if len(s)]
         values = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), values], ["node", "shingles"])
+        bits = np.array([signature(s) for s in sets], np.int64).reshape(-1, len(SIGNATURE))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([_node(s) for s in sets], pa.int64()), values, *map(pa.array, bits.T.copy())], ["node", "shingles", *SIGNATURE])
+
+
+def _may_link() -> Column:
+    """Whether sizes and signatures of ``size`` and ``other_size`` allow a link."""
+    size, other = F.col("size"), F.col("other_size")
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SIGNATURE), F.lit(0))
+    # Linked sets share TOP / (TOP + BOTTOM) of their sizes' sum; the rest, on both sides, differs.
+    close = differing * (TOP + BOTTOM) <= (size + other) * (BOTTOM - TOP)
+    return (size * BOTTOM >= other * TOP) & (other * BOTTOM >= size * TOP) & close
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -188,56 +212,50 @@ def _light_links(keys: DataFrame) -> DataFrame:
 
 def _shared_entries(postings: DataFrame) -> DataFrame:
     """Entries of lists with several nodes, of nodes that share enough of their lists."""
-    entries = postings
-    for _ in range(2):
-        lists = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-        entries = materialise(entries.join(lists, "key").distinct())
-        smallest_partner = F.ceil(F.col("size") * TOP / BOTTOM)
-        enough = F.greatest(F.lit(1), F.floor(smallest_partner / 20))
-        busy = materialise(entries.groupBy("node", "size").agg(F.count("*").alias("n")).where(F.col("n") >= enough).select("node"))
-        entries = entries.join(busy, "node", "left_semi")
-    return materialise(entries)
-
-
-def _with_component(entries: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return entries.withColumn("component", F.col("node"))
-    return entries.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
-def _heavy_links(entries: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """All links needed to connect the linked nodes of the inverted lists."""
-    fits = (F.col("size") * BOTTOM >= F.col("other_size") * TOP) & (F.col("other_size") * BOTTOM >= F.col("size") * TOP)
-    known = links.limit(1).count() > 0
+    lists = postings.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
+    entries = materialise(postings.join(lists, "key").distinct())
+    smallest_partner = F.ceil(F.col("size") * TOP / BOTTOM)
+    enough = F.greatest(F.lit(1), F.floor(smallest_partner / 20))
+    busy = entries.groupBy("node", "size").agg(F.count("*").alias("n")).where(F.col("n") >= enough).select("node")
+    return materialise(entries.join(busy, "node", "left_semi"))
+
+
+def _with_component(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    return nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _join_heavy(entries: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """The components ``found``, extended by the links between nodes of the inverted lists."""
+    signatures = sets.select("node", *SIGNATURE)
+    others = [F.col(c).alias(f"other_{c}") for c in ["size", *SIGNATURE]]
     before = None
     for turn in range(PIVOT_ROUNDS + 1):
-        current = _with_component(entries, links if known else None)
+        current = _with_component(entries, found)
         per_list = current.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("parts"))
         open_lists = materialise(per_list.where("parts > 1").select("key", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs"), "n"))
         total = open_lists.agg(F.coalesce(F.sum("pairs"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
         if not total[0]:
-            return links
-        current = materialise(current.join(open_lists.select("key"), "key"))
+            return found
+        current = materialise(current.join(open_lists.select("key"), "key").join(signatures, "node"))
         if total[0] <= PAIRS_PER_ENTRY * total[1] or turn == PIVOT_ROUNDS or (before and total[0] > before / 2):
             break  # few pairs are left, or pivots no longer join components
         before = total[0]
         # Other pivots in every round: the nodes with the smallest hashes.
         pivots = current.groupBy("key").agg(F.array(*(
             F.min(F.struct(F.xxhash64("node", F.lit(PIVOTS * turn + i)).alias("h"), F.col("node").alias("pivot"),
-                           F.col("size").alias("other_size"), F.col("component").alias("other")))
+                           F.col("component").alias("other"), *others))
             for i in range(PIVOTS)
         )).alias("p")).select("key", F.inline("p")).drop("h").distinct()
-        pairs = current.join(pivots, "key").where((F.col("component") != F.col("other")) & fits).select(
+        pairs = current.join(pivots, "key").where((F.col("component") != F.col("other")) & _may_link()).select(
             F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
-        links = materialise(links.union(_linked(pairs, sets)))
-        known = True
-    other = current.select("key", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("component").alias("other"))
+        found = stars(found.toDF("a", "b").union(_linked(pairs, sets)))
+    other = current.select("key", F.col("node").alias("b"), F.col("component").alias("other"), *others)
     smaller = F.ceil(F.least("size", "other_size") * 1.0)
-    pairs = current.withColumnRenamed("node", "a").join(other, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & fits)
+    pairs = current.withColumnRenamed("node", "a").join(other, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link())
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(smaller).alias("smaller")).where(
         F.col("n") >= F.greatest(F.lit(1), F.floor(F.col("smaller") / 20))).select("a", "b")
-    return materialise(links.union(_linked(pairs, sets)))
+    return stars(found.toDF("a", "b").union(_linked(pairs, sets)))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -260,14 +278,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     boundary = light_boundary()
     keys = materialise(texts.mapInArrow(
         _post(last[order], frequent["n"].to_numpy()[order], boundary), "key long, node long, size int, role byte"))
-    light = materialise(_light_links(keys.where("role > 0")))
+    light = stars(_light_links(keys.where("role > 0")))
     entries = _shared_entries(keys.where("role = 0").select("key", "node", "size"))
     # One document stands for each set that must be compared.
     members = described.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = only_ids(rows, materialise(members.select("doc_id"))).select("text")
-    sets = materialise(chosen.mapInArrow(_set_of, "node long, shingles array<long>"))
-    links = _heavy_links(entries, sets, light)
-    found = _with_component(described.where("node IS NOT NULL"), links)
+    sets = materialise(chosen.mapInArrow(_set_of, "node long, shingles array<long>, " + ", ".join(f"{c} long" for c in SIGNATURE)))
+    found = _with_component(described.where("node IS NOT NULL"), _join_heavy(entries, sets, light))
     names = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(names, "component").select("doc_id", "n_shingles", "component_id").unionByName(
         described.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

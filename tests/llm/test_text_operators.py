@@ -98,6 +98,15 @@ def test_near_duplicates_with_pivots_equal_all_pairs(spark, monkeypatch):
     assert found == links(rows)
 
 
+def test_signatures_differ_in_no_more_bits_than_sets():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        a, b = (np.unique(rng.integers(0, 2**63, rng.integers(1, 400), dtype=np.uint64) * np.uint64(2)) for _ in range(2))
+        b = np.union1d(a[rng.random(len(a)) < 0.9], b[: rng.integers(0, 40)])
+        bits = sum(int(x).bit_count() for x in (ngram_join.signature(a) ^ ngram_join.signature(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(1, 2)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(edges).collect()}
