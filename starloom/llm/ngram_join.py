@@ -226,18 +226,20 @@ def _with_component(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 def _join_heavy(entries: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
     """The components ``found``, extended by the links between nodes of the inverted lists."""
-    signatures = sets.select("node", *SIGNATURE)
     others = [F.col(c).alias(f"other_{c}") for c in ["size", *SIGNATURE]]
+    # At first every node counts for itself; the components found so far join in at the end of the round.
+    current = materialise(entries.join(sets.select("node", *SIGNATURE), "node").withColumn("component", F.col("node")))
     before = None
     for turn in range(PIVOT_ROUNDS + 1):
-        current = _with_component(entries, found)
+        if turn:
+            current = materialise(_with_component(current.drop("component"), found))
         per_list = current.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("parts"))
         open_lists = materialise(per_list.where("parts > 1").select("key", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs"), "n"))
         total = open_lists.agg(F.coalesce(F.sum("pairs"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
         if not total[0]:
             return found
-        current = materialise(current.join(open_lists.select("key"), "key").join(signatures, "node"))
+        current = current.join(open_lists.select("key"), "key")
         if total[0] <= PAIRS_PER_ENTRY * total[1] or turn == PIVOT_ROUNDS or (before and total[0] > before / 2):
             break  # few pairs are left, or pivots no longer join components
         before = total[0]
