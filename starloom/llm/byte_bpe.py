@@ -19,6 +19,7 @@ import heapq
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ from starloom.llm.storage import bound_batches
 
 CACHE_PIECES = 800_000
 CACHE_CHARS = 48
+# Characters scanned at a time, and tokens decoded at a time.
+WINDOW_CHARS = 1 << 20
+WINDOW_TOKENS = 1 << 18
 
 # Character classes.
 _OTHER, _LETTER, _NUMBER, _SPACE, _BREAK = range(5)
@@ -147,6 +151,29 @@ def piece_starts(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[before, symbols])
 
 
+def split_pieces(text: str, width: int = WINDOW_CHARS) -> Iterator[list[str]]:
+    """The pieces of ``text`` in order, in lists of about ``width`` characters.
+
+    A window's last two characters may belong elsewhere once the text after them
+    is known, so the next window begins at the last start before them. A piece
+    longer than the window widens it.
+    """
+    first, size = 0, width
+    while first < len(text):
+        window = text[first : first + size]
+        cuts = piece_starts(np.frombuffer(window.encode("utf-32-le", "surrogatepass"), np.uint32))
+        end = len(window)
+        if first + end < len(text):
+            cuts = cuts[cuts < end - 2]
+            end = int(cuts[-1]) if len(cuts) else 0
+            cuts = cuts[:-1]
+            if not end:
+                size *= 2
+                continue
+        yield [window[a:b] for a, b in pairwise([*cuts.tolist(), end])]
+        first, size = first + end, width
+
+
 class BytePairCodec:
     """Encodes texts to token ids by merge ranks, and decodes them."""
 
@@ -190,29 +217,29 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit integers."""
-        joined = _SEPARATOR.join(texts) + _SEPARATOR
-        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-        starts = piece_starts(codes)
-        cuts = starts.tolist()
-        pieces = [joined[a:b] for a, b in zip(cuts, cuts[1:] + [len(joined)], strict=True)]
+        out: list[bytes] = []
+        begun: list[bytes] = []  # the ids so far of a text that windows cut
+        for pieces in split_pieces("".join(text + _SEPARATOR for text in texts)):
+            long_pieces = self._learn(pieces)
+            first = 0
+            for stop in [i for i, piece in enumerate(pieces) if piece == _SEPARATOR]:
+                out.append(b"".join([*begun, *map(self._known.__getitem__, pieces[first:stop])]))
+                begun, first = [], stop + 1
+            begun.append(b"".join(map(self._known.__getitem__, pieces[first:])))
+            for piece in long_pieces:
+                del self._known[piece]
+        return out
+
+    def _learn(self, pieces: list[str]) -> list[str]:
+        """Merge the pieces not known yet; returns those too long to be remembered."""
         new = set(pieces)
         if len(self._known) + len(new) > CACHE_PIECES:
             self._known = {}
         new -= self._known.keys()
         new.discard(_SEPARATOR)
-        known = self._known
-        known[_SEPARATOR] = b""
         for piece in new:
-            known[piece] = np.array(self.merge(piece.encode()), "<u4").tobytes()
-        stops = np.flatnonzero(codes[starts] == ord(_SEPARATOR)).tolist()
-        out, first = [], 0
-        for stop in stops:
-            out.append(b"".join(map(known.__getitem__, pieces[first:stop])))
-            first = stop + 1
-        for piece in new:
-            if len(piece) > CACHE_CHARS:
-                del known[piece]
-        return out
+            self._known[piece] = np.array(self.merge(piece.encode()), "<u4").tobytes()
+        return [piece for piece in new if len(piece) > CACHE_CHARS]
 
     def ends(self, ids: np.ndarray) -> np.ndarray:
         """The end offset of each token in the bytes of its text."""
@@ -220,11 +247,14 @@ class BytePairCodec:
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
         """The bytes of a text, each token put at its retained offset."""
-        if not len(ids):
-            return b""
-        lengths = self.lengths[ids]
-        shift = np.repeat(self._table_starts[ids] - (ends.astype(np.int64) - lengths), lengths)
-        return self._table[shift + np.arange(len(shift))].tobytes()
+        out = []
+        for first in range(0, len(ids), WINDOW_TOKENS):
+            part = slice(first, first + WINDOW_TOKENS)
+            lengths = self.lengths[ids[part]]
+            starts = ends[part].astype(np.int64) - lengths
+            shift = np.repeat(self._table_starts[ids[part]] - starts, lengths)
+            out.append(self._table[shift + np.arange(starts[0], starts[0] + len(shift))].tobytes())
+        return b"".join(out)
 
 
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -268,3 +298,27 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
 
     return rows.mapInArrow(decode, f"doc_id {id_type}, n_tokens long, ids binary, decoded binary")
+
+
+def round_trips(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` and the bytes ``decoded`` from them, in one pass.
+
+    The same rows as decoding the result of ``encode_documents``, without passing
+    the ids from one Python worker to a second.
+    """
+    bound_batches(documents.sparkSession)
+    rows = documents.select("doc_id", "text")
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = BytePairCodec(ranks_path)
+        for batch in batches:
+            packed = codec.encode([t or "" for t in batch.column(1).to_pylist()])
+            tokens = [np.frombuffer(p, "<u4") for p in packed]
+            columns = [
+                batch.column(0), pa.array([len(ids) for ids in tokens], pa.int64()), pa.array(packed, pa.binary()),
+                pa.array([codec.decode(ids, codec.ends(ids)) for ids in tokens], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
+
+    return rows.mapInArrow(there_and_back, f"doc_id {id_type}, n_tokens long, ids binary, decoded binary")

@@ -55,9 +55,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the text decoded from them."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks)
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    documents = read_table(spark, tables_dir, "documents")
+    return byte_bpe.round_trips(documents, tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import regex
 
 import corpus_pipeline
 from starloom.llm import (
@@ -158,6 +159,17 @@ def test_token_counts_and_byte_pairs_equal_the_libraries(spark, odd_rows):
     decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(documents(spark, rows), ranks_path), ranks_path).collect()
     found = Counter((r["doc_id"], tuple(np.frombuffer(r["ids"], "<u4").tolist()), bytes(r["decoded"])) for r in decoded)
     assert found == Counter((i, tuple(library.encode_ordinary(t or "")), (t or "").encode()) for i, t in rows)
+    in_one_pass = byte_bpe.round_trips(documents(spark, rows), ranks_path).collect()
+    assert Counter((r["doc_id"], bytes(r["ids"]), bytes(r["decoded"])) for r in in_one_pass) == Counter(
+        (r["doc_id"], bytes(r["ids"]), bytes(r["decoded"])) for r in decoded)
+
+
+def test_pieces_do_not_depend_on_the_scan_window():
+    rng = random.Random(3)
+    for _ in range(3_000):
+        text = "".join(rng.choice(["'", "r", "e", "l", "s", " ", "  ", "\n", "é", "1", "!", "中"]) for _ in range(rng.randrange(30)))
+        pieces = [piece for window in byte_bpe.split_pieces(text, rng.randrange(1, 9)) for piece in window]
+        assert pieces == regex.findall(PATTERN, text)
 
 
 def test_the_longest_fitting_url_rule_wins(spark):
