@@ -29,6 +29,8 @@ from starloom.llm.storage import bound_batches
 
 CACHE_PIECES = 800_000
 CACHE_CHARS = 48
+# Up to this many bytes, searching a list for the next merge is faster than a heap.
+SHORT_PIECE = 64
 # Characters scanned at a time, and tokens decoded at a time.
 WINDOW_CHARS = 1 << 20
 WINDOW_TOKENS = 1 << 18
@@ -194,6 +196,8 @@ class BytePairCodec:
         if piece in ranks:
             return [ranks[piece]]
         n = len(piece)
+        if n <= SHORT_PIECE:
+            return self._merge_short(piece)
         part: list[bytes | None] = [piece[i : i + 1] for i in range(n)]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(r, i, 2) for i in range(n - 1) if (r := ranks.get(piece[i : i + 2])) is not None]
@@ -215,6 +219,20 @@ class BytePairCodec:
                         heapq.heappush(heap, (r, a, len(pair)))
         return [ranks[p] for p in part if p is not None]
 
+    def _merge_short(self, piece: bytes) -> list[int]:
+        rank, never = self._ranks.get, len(self.lengths)
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        pairs = [rank(piece[i : i + 2], never) for i in range(len(piece) - 1)]
+        while pairs and (lowest := min(pairs)) < never:
+            i = pairs.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], never)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], never)
+        return [self._ranks[part] for part in parts]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit integers."""
         out: list[bytes] = []
@@ -257,6 +275,12 @@ class BytePairCodec:
         return b"".join(out)
 
 
+@lru_cache(maxsize=1)
+def codec(ranks_path: str) -> BytePairCodec:
+    """The codec of this worker, which keeps its known pieces from task to task."""
+    return BytePairCodec(ranks_path)
+
+
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and ``ends`` of every row of ``documents``.
 
@@ -271,10 +295,10 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(ranks_path)
+        bpe = codec(ranks_path)
         for batch in batches:
-            packed = codec.encode([t or "" for t in batch.column(1).to_pylist()])
-            ends = [codec.ends(np.frombuffer(p, "<u4")).astype("<u8").tobytes() for p in packed]
+            packed = bpe.encode([t or "" for t in batch.column(1).to_pylist()])
+            ends = [bpe.ends(np.frombuffer(p, "<u4")).astype("<u8").tobytes() for p in packed]
             columns = [
                 batch.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
                 pa.array(packed, pa.binary()), pa.array(ends, pa.binary()),
@@ -290,10 +314,10 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(ranks_path)
+        bpe = codec(ranks_path)
         for batch in batches:
             pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-            decoded = [codec.decode(np.frombuffer(i, "<u4"), np.frombuffer(e, "<u8")) for i, e in pairs]
+            decoded = [bpe.decode(np.frombuffer(i, "<u4"), np.frombuffer(e, "<u8")) for i, e in pairs]
             columns = [batch.column(0), batch.column(1), batch.column(2), pa.array(decoded, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
 
@@ -311,13 +335,13 @@ def round_trips(documents: DataFrame, ranks_path: str) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(ranks_path)
+        bpe = codec(ranks_path)
         for batch in batches:
-            packed = codec.encode([t or "" for t in batch.column(1).to_pylist()])
+            packed = bpe.encode([t or "" for t in batch.column(1).to_pylist()])
             tokens = [np.frombuffer(p, "<u4") for p in packed]
             columns = [
                 batch.column(0), pa.array([len(ids) for ids in tokens], pa.int64()), pa.array(packed, pa.binary()),
-                pa.array([codec.decode(ids, codec.ends(ids)) for ids in tokens], pa.binary()),
+                pa.array([bpe.decode(ids, bpe.ends(ids)) for ids in tokens], pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
 
