@@ -91,20 +91,19 @@ def customers_by_country_approx(
 def tables_match(tables: dict[str, DataFrame], expected: dict[str, DataFrame]) -> DataFrame:
     """Per table: its row count and whether its rows equal ``expected``'s as multisets.
 
-    ``exceptAll`` both ways keeps repeated rows apart, so a doubled table never
-    passes for the original.
+    Rows of both sides are grouped once by all columns, counting one side up and
+    the other down, so a doubled table never passes for the original.
     """
     rows = []
     for name, df in tables.items():
-        other = expected[name]
-        differing = df.exceptAll(other).unionByName(other.exceptAll(df))
-        sides = df.select(F.lit(True).alias("_own")).unionByName(
-            differing.select(F.lit(False).alias("_own"))
+        sides = df.withColumn("_side", F.lit(1)).unionByName(expected[name].withColumn("_side", F.lit(-1)))
+        distinct = sides.groupBy(*df.columns).agg(
+            F.count_if(F.col("_side") == 1).alias("_own"), F.sum("_side").alias("_surplus")
         )
         rows.append(
-            sides.agg(
-                F.count_if(F.col("_own")).alias("row_count"),
-                (F.count_if(~F.col("_own")) == 0).alias("rows_as_clean"),
+            distinct.agg(
+                F.coalesce(F.sum("_own"), F.lit(0)).alias("row_count"),
+                (F.count_if(F.col("_surplus") != 0) == 0).alias("rows_as_clean"),
             ).select(F.lit(name).alias("table_name"), "row_count", "rows_as_clean")
         )
     return reduce(DataFrame.unionByName, rows)

@@ -30,6 +30,7 @@ from starloom.operators.star import (
     supplier_key,
 )
 from starloom.sources.catalog import Catalog
+from starloom.sources.tables import stored
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -42,15 +43,15 @@ def _origin(staging: DataFrame) -> str:
 
 
 def unmatched(refs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``refs`` whose ``key_value`` does not occur in ``keys``.
+    """Rows of ``refs`` whose values in the columns of ``keys`` do not occur there.
 
     Only the distinct referenced keys meet ``keys`` in the anti-join, so a key
     that a large share of the rows carries collapses map-side before any
-    shuffle. The missing keys, normally none or few, are then joined back to
-    the rows; when there are none, adaptive execution drops that join.
+    shuffle. The missing keys, normally none or few, are stored and then joined
+    back to the rows, which are not shuffled as long as the keys are few.
     """
-    missing = refs.select("key_value").distinct().join(keys, "key_value", "left_anti")
-    return refs.join(missing, "key_value", "left_semi")
+    missing = stored(refs.select(*keys.columns).distinct().join(keys, keys.columns, "left_anti"))
+    return refs.join(missing, keys.columns, "left_semi")
 
 
 # Staging-side checks ---------------------------------------------------------------------
@@ -216,9 +217,9 @@ def duplicate_records(staging: DataFrame) -> DataFrame:
 
     Two passes keep the shuffle small: first only a 64-bit hash of each row is
     counted, then the rows whose hash repeats are grouped on their full values,
-    so hash collisions cannot merge different rows. The set of repeated hashes
-    is joined back as a semi-join; adaptive execution broadcasts it when it is
-    small and falls back to a shuffle join when it is not.
+    so hash collisions cannot merge different rows. The repeated hashes are
+    stored first, so the planner knows their size: few are broadcast and the
+    rows stay in place, many are joined by a shuffle.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in STAGING_COLUMNS]).alias("_h")
     repeated = (
@@ -228,7 +229,7 @@ def duplicate_records(staging: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select("_h")
     )
-    candidates = staging.select("*", row_hash).join(repeated, "_h", "left_semi")
+    candidates = staging.select("*", row_hash).join(stored(repeated), "_h", "left_semi")
     return (
         candidates.groupBy(*STAGING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.min("source_file").alias("source_file"))
@@ -376,20 +377,28 @@ def _fact(star: dict[str, DataFrame]) -> DataFrame:
 def star_reference_violations(star: dict[str, DataFrame]) -> DataFrame:
     """Sales whose non-NULL key has no row in its dimension.
 
-    One check per reference (see ``unmatched``). Store and supplier lists are
-    small and are broadcast by size; the growing dimensions join by shuffle.
+    The five references of a sale are checked together (see ``unmatched``), so
+    the fact is read twice: for its distinct references, and for the sales that
+    carry a missing one.
     """
-    fact = _fact(star)
-    found = []
-    for column, (role, key) in STAR_REFERENCES.items():
-        keys = _dimension(star, role).select(F.col(key).alias("key_value"))
-        refs = fact.select("sale_id", F.col(column).alias("key_value")).where(
-            F.col("key_value").isNotNull()
-        )
-        found.append(
-            unmatched(refs, keys).select("sale_id", F.lit(column).alias("column_name"), "key_value")
-        )
-    return _union(found)
+    refs = _fact(star).select(
+        "sale_id",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(column).alias("column_name"), F.col(column).alias("key_value"))
+                    for column in STAR_REFERENCES
+                ]
+            )
+        ),
+    ).where(F.col("key_value").isNotNull())
+    keys = _union(
+        [
+            _dimension(star, role).select(F.lit(column).alias("column_name"), F.col(key).alias("key_value"))
+            for column, (role, key) in STAR_REFERENCES.items()
+        ]
+    )
+    return unmatched(refs, keys).select("sale_id", "column_name", "key_value")
 
 
 # Star table -> its primary key, under both namings of the star.

@@ -311,7 +311,8 @@ def reports_from_rollups(rollups: DataFrame, star: dict[str, DataFrame]) -> dict
     )
     per_supplier = pairs.groupBy("supplier_id").agg(
         F.sum("_revenue").alias("_revenue"),
-        F.sum(F.col("price") * F.col("_sales")).alias("_price_sum"),
+        # As narrow as a plain sum of prices, so the mean keeps its places until it is rounded.
+        F.sum(F.col("price") * F.col("_sales")).cast("decimal(20,2)").alias("_price_sum"),
         F.sum(F.when(F.col("price").isNotNull(), F.col("_sales"))).alias("_priced"),
         F.sum("_sales").alias("_sales"),
     )

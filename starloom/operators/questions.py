@@ -63,18 +63,15 @@ def top_customers(customers: DataFrame, k: int = 10) -> DataFrame:
 def customers_by_country(customers: DataFrame) -> DataFrame:
     """Number and share of buying customers per country.
 
-    The total is a scalar subquery: Spark computes it in its own job and hands
-    the single value to every task, so no task sees all countries at once.
+    The total is a scalar subquery over the rows per country. It has the plan of
+    the result itself, so both share the shuffle of the sales, which are read once.
     """
-    total = customers.select(F.count(F.lit(1))).scalar()
-    return (
-        customers.groupBy("country")
-        .agg(F.count(F.lit(1)).alias("customer_count"))
-        .select(
-            "country",
-            "customer_count",
-            (F.col("customer_count") / total).cast("double").alias("share"),
-        )
+    per_country = customers.groupBy("country").agg(F.count(F.lit(1)).alias("customer_count"))
+    total = per_country.select(F.sum("customer_count")).scalar()
+    return per_country.select(
+        "country",
+        "customer_count",
+        (F.col("customer_count") / total).cast("double").alias("share"),
     )
 
 
@@ -106,23 +103,29 @@ def sales_trends(months: DataFrame) -> DataFrame:
 def period_comparison(months: DataFrame) -> DataFrame:
     """Each month against the month before and the same month a year before.
 
-    Months are matched by their index ``year * 12 + month - 1`` with left joins,
-    so a missing month gives NULL rather than an earlier month's value.
+    Every month hands its revenue to itself, the next month and the same month a
+    year on, by the index ``year * 12 + month - 1``. One grouping then replaces
+    two joins, and a missing month gives NULL rather than an earlier month's value.
     """
     dated = months.where(F.col("year").isNotNull() & F.col("month").isNotNull()).select(
         "year", "month", "total_revenue",
-        (F.col("year") * 12 + F.col("month") - 1).alias("_idx"),
-    )
-    prev_month = dated.select(
-        (F.col("_idx") + 1).alias("_idx"), F.col("total_revenue").alias("prev_month_revenue")
-    )
-    prev_year = dated.select(
-        (F.col("_idx") + 12).alias("_idx"), F.col("total_revenue").alias("prev_year_revenue")
+        F.explode(F.array(F.lit(0), F.lit(1), F.lit(12))).alias("_ahead"),
     )
+
+    def value(column: str, ahead: int) -> Column:
+        return F.max(F.when(F.col("_ahead") == ahead, F.col(column)))
+
     return (
-        dated.join(prev_month, "_idx", "left")
-        .join(prev_year, "_idx", "left")
-        .select("year", "month", "total_revenue", "prev_month_revenue", "prev_year_revenue")
+        dated.groupBy((F.col("year") * 12 + F.col("month") - 1 + F.col("_ahead")).alias("_idx"))
+        .agg(
+            value("year", 0).alias("year"),
+            value("month", 0).alias("month"),
+            value("total_revenue", 0).alias("total_revenue"),
+            value("total_revenue", 1).alias("prev_month_revenue"),
+            value("total_revenue", 12).alias("prev_year_revenue"),
+        )
+        .where(F.col("year").isNotNull())
+        .drop("_idx")
     )
 
 

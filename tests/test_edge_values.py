@@ -11,8 +11,8 @@ from glob import glob
 
 from pyspark.sql import functions as F
 
-from starloom.operators.audit import revenue_reconciliation
-from starloom.operators.checks import star_reference_violations
+from starloom.operators.audit import revenue_reconciliation, tables_match
+from starloom.operators.checks import duplicate_records, star_key_violations, star_reference_violations, supplier_variants
 from starloom.operators.marts import report_time
 from starloom.operators.questions import rating_sales_correlation
 from starloom.operators.staging import EXPORT_COLUMNS
@@ -78,3 +78,36 @@ def test_a_sale_with_an_unknown_reference_is_reported(spark):
     star = {"star_sale": fact} | {t: spark.createDataFrame([(k,)], f"{c} bigint") for t, (c, k) in keys.items()}
     found = [tuple(r.asDict().values()) for r in star_reference_violations(star).collect()]
     assert len(found) == 1 and 99 in found[0]
+
+
+def test_repeated_and_missing_star_keys_are_listed(spark):
+    stores = spark.createDataFrame([(1,), (1,), (2,), (None,)], "store_id bigint")
+    sales = spark.createDataFrame([(5,), (6,)], "sale_id bigint")
+    found = star_key_violations({"dim_store": stores, "fact_sales": sales}).collect()
+    assert {tuple(r) for r in found} == {("dim_store", 1, 2), ("dim_store", None, 1)}
+
+
+def test_suppliers_that_differ_in_case_or_spacing_are_variants(spark):
+    names = ["Acme Pets", "ACME  pets", "Acme Pets", "Other"]
+    rows = staging_rows(spark, [{"id": str(i), "supplier_name": n, "supplier_city": "Oslo"} for i, n in enumerate(names)])
+    found = supplier_variants(rows).collect()
+    assert [(r["supplier_name"], r["variant_count"], len(set(r["supplier_ids"])), r["sale_count"]) for r in found] == [
+        ("acme pets", 2, 2, 3)]
+
+
+def test_a_doubled_or_changed_table_does_not_match(spark):
+    table = spark.createDataFrame([(1, None), (2, "b")], "id int, name string")
+    changed = spark.createDataFrame([(1, None), (2, "c")], "id int, name string")
+    none = table.limit(0)
+    found = tables_match(
+        {"same": table, "doubled": table.union(table), "changed": changed, "none": none, "lost": none},
+        {"same": table, "doubled": table, "changed": table, "none": none, "lost": table})
+    assert {tuple(r) for r in found.collect()} == {
+        ("same", 2, True), ("doubled", 4, False), ("changed", 2, False), ("none", 0, True), ("lost", 0, False)}
+
+
+def test_rows_stay_in_place_when_few_records_repeat(spark):
+    rows = staging_rows(spark, [{"id": str(i % 99)} for i in range(100)]).withColumn("source_file", F.lit("a.csv"))
+    found = duplicate_records(rows)
+    assert [tuple(r) for r in found.collect()] == [("a.csv", "0", 2)]
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().sparkPlan().toString()
