@@ -8,7 +8,7 @@ starts from a stored table and never repeats the work before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import byte_bpe, decontamination, exact_dedup, ngram_join, toxicity
@@ -17,30 +17,58 @@ from starloom.llm.storage import materialise, without_ids
 from starloom.sources.tables import read_table
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    return without_ids(documents, materialise(dropped.select("doc_id").where("doc_id IS NOT NULL").distinct()))
+# Names a row within one stage. Ids can be missing, repeat, or stand for several texts.
+ROW = "stage_row"
+
+
+def _numbered(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a unique number per row, stored so that it stays, and their texts by that number."""
+    rows = materialise(documents.withColumn(ROW, F.monotonically_increasing_id()))
+    return rows, rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return without_ids(rows, materialise(dropped.select(ROW).distinct()), ROW).drop(ROW)
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with only the first one, by ``order``, of each group.
+
+    ``groups`` has a row's number and ``leader``, the number of the row that
+    stands for its group. Leaders and rows in no group may be left out.
+    """
+    others = materialise(groups.where(F.col(ROW) != F.col("leader")).select(ROW, "leader"))
+    members = materialise(others.union(others.select("leader", "leader").distinct()).join(rows.select(ROW, "doc_id"), ROW))
+    kept = members.groupBy("leader").agg(F.min(F.struct(*order, F.col(ROW))).alias("first")).select(f"first.{ROW}")
+    return _without(rows, members.join(kept, ROW, "left_anti"))
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are not predicted toxic. Rows without an id stay."""
+    """Documents that are not predicted toxic."""
     model = toxicity.learn(documents, read_table(spark, tables_dir, "labels"))
-    return _without(documents, toxicity.score_documents(documents, model).where("predicted = 1"))
+    rows, texts = _numbered(documents)
+    return _without(rows, toxicity.score_documents(texts, model).where("predicted = 1").withColumnRenamed("doc_id", ROW))
 
 
 def drop_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts, the one with the largest id."""
-    return _without(documents, exact_dedup.exact_copies(documents).where("NOT kept"))
+    """One row of each group of equal texts, the one with the largest id; rows without an id give way."""
+    rows, texts = _numbered(documents)
+    groups = exact_dedup.exact_copies(texts).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("leader"))
+    return _one_of_each(rows, groups, F.col("doc_id").isNull(), F.bitwise_not("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = ngram_join.near_duplicates(documents)
-    return _without(documents, groups.where(F.col("component_id") != F.col("doc_id")))
+    """One row of each group of near duplicates, the one with the smallest id; rows without an id give way."""
+    rows, texts = _numbered(documents)
+    groups = ngram_join.near_duplicates(texts).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("leader"))
+    return _one_of_each(rows, groups, F.col("doc_id").isNull(), F.col("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return _without(documents, decontamination.benchmark_leaks(documents, read_table(spark, tables_dir, "benchmark")))
+    rows, texts = _numbered(documents)
+    leaks = decontamination.benchmark_leaks(texts, read_table(spark, tables_dir, "benchmark"))
+    return _without(rows, leaks.withColumnRenamed("doc_id", ROW))
 
 
 def encode(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

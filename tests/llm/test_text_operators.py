@@ -252,3 +252,25 @@ def test_the_pipeline_keeps_one_clean_document_of_each_group(spark, sf0001):
     ids = [r["doc_id"] for r in kept.select("doc_id").collect()]
     total = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).count()
     assert len(ids) == len(set(ids)) and 0.5 * total < len(ids) < total
+
+
+def test_the_pipeline_drops_rows_and_not_ids(spark, scratch):
+    # Texts, labels and the benchmark passage are made up for this test.
+    rng = random.Random(12)
+    clean = [sentence(rng, 60) for _ in range(8)]
+    passage, toxic = sentence(rng, 30), "you idiot, you idiot"
+    near = [clean[3] + " more", clean[3] + " less"]
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def kept(stage, rows):
+        return Counter((r["doc_id"], r["text"]) for r in stage(spark, documents(spark, rows), scratch).collect())
+
+    shared_id = [(7, clean[0]), (None, clean[1])]
+    assert kept(corpus_pipeline.drop_toxic, [*shared_id, (7, toxic), (None, toxic)]) == Counter(shared_id)
+    leak = f"{clean[4]} {passage} {clean[5]}"
+    assert kept(corpus_pipeline.drop_benchmark_leaks, [*shared_id, (7, leak), (None, leak)]) == Counter(shared_id)
+    copies = [(7, clean[2]), (9, clean[2]), (9, clean[2]), (None, clean[2]), (None, clean[6]), (None, clean[6])]
+    assert kept(corpus_pipeline.drop_copies, [*shared_id, *copies]) == Counter([*shared_id, (9, clean[2]), (None, clean[6])])
+    alike = [(None, clean[3]), (7, near[0]), (5, near[1]), (5, near[1]), (None, clean[6]), (None, clean[6])]
+    assert kept(corpus_pipeline.drop_near_duplicates, [*shared_id, *alike]) == Counter([*shared_id, (5, near[1]), (None, clean[6])])
