@@ -1,4 +1,4 @@
-"""Licence notices in documents, found paragraph by paragraph.
+"""Licence notices in documents, found line by line and across wrapped lines.
 
 A logistic regression over word n-grams tells licence families, other licence
 wording (``unknown``) and ordinary text apart. It is trained on the notices
@@ -55,6 +55,8 @@ OTHER_WORDING = [
 TRAINING_DOCUMENTS = 300
 VARIANTS = 30
 CONFIRMED = 0.6
+# Words of adjacent lines that are judged together: twice the longest template.
+WRAPPED_WORDS = 40
 
 _WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 _FILLER = ["2019", "2024", "contributors", "project", "authors", "file", "text", "work", "the", "please", "note"]
@@ -127,6 +129,43 @@ class LicenceModel:
             family = UNKNOWN
         return family, float(p.max()), similar
 
+    def notices(self, text: str) -> Iterator[tuple[int, str, float, float, str]]:
+        """First line, family, probability, similarity and wording of every notice.
+
+        Adjacent lines are one notice if together they name a family that none
+        of them names alone.
+        """
+        lines = text.split("\n")
+        verdicts = [self.classify(line) for line in lines]
+        words = [set() if v[0] in TEMPLATES else set(_words(line)) for line, v in zip(lines, verdicts, strict=True)]
+        start = 0
+        while start < len(lines):
+            end, verdict = start + 1, verdicts[start]
+            if not self._cues.isdisjoint(words[start]):
+                end, verdict = self._wrapped(lines, words, start) or (end, verdict)
+            if verdict[0] != NONE:
+                yield start, *verdict, "\n".join(lines[start:end])
+            start = end
+
+    def _wrapped(self, lines: list[str], words: list[set[str]], start: int) -> tuple[int, tuple[str, float, float]] | None:
+        """The end and verdict of the notice that is wrapped from line ``start`` on."""
+        best, present, size, end = None, set(words[start]), len(words[start]), start + 1
+        # An empty line, or one that names a family alone, has no words here and ends the notice.
+        while end < len(lines) and words[end] and size < WRAPPED_WORDS:
+            present |= words[end]
+            size += len(words[end])
+            end += 1
+            if any(len(t & present) >= CONFIRMED * len(t) for ts in self._templates.values() for t in ts):
+                verdict = self.classify(" ".join(lines[start:end]))
+                if verdict[0] in TEMPLATES and (best is None or verdict[2] > best[1][2]):
+                    best = end, verdict
+        if best and words[start + 1]:
+            # The notice starts at the last line from which it is as similar.
+            later = self.classify(" ".join(lines[start + 1 : best[0]]))
+            if later[0] == best[1][0] and later[2] >= best[1][2]:
+                return None
+        return best
+
 
 def learn(documents: DataFrame) -> LicenceModel:
     """A model trained with ordinary paragraphs from a bounded sample of the corpus."""
@@ -143,8 +182,9 @@ def learn(documents: DataFrame) -> LicenceModel:
 def licence_notices(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """``doc_id``, ``paragraph``, ``licence``, ``probability``, ``similarity`` and ``notice``.
 
-    One row per paragraph (line, numbered from 0) that is a licence notice;
-    ``unknown`` stands for licence wording of no known family. NULL and empty
+    One row per licence notice; ``paragraph`` is its first line, numbered from
+    0. A notice may be wrapped over adjacent lines. ``unknown`` stands for
+    licence wording of no known family. NULL and empty
     texts have none. Repeated rows and NULL ids give their own rows; other
     columns are ignored.
     """
@@ -156,10 +196,7 @@ def licence_notices(documents: DataFrame, model: LicenceModel) -> DataFrame:
         for batch in batches:
             found = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                for number, paragraph in enumerate((text or "").split("\n")):
-                    family, probability, similar = model.classify(paragraph)
-                    if family != NONE:
-                        found.append((row, number, family, probability, similar, paragraph))
+                found.extend((row, *notice) for notice in model.notices(text or ""))
             if found:
                 row, *values = zip(*found, strict=True)
                 types = [pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()]

@@ -235,6 +235,16 @@ def test_licence_notices_are_found(spark):
     assert [(r["doc_id"], r["paragraph"], r["licence"]) for r in found] == [(1, 1, "mit"), (1, 3, "gpl")]
 
 
+def test_wrapped_licence_notices_are_judged_whole():
+    model = licences.LicenceModel([sentence(random.Random(i), 20) for i in range(200)])
+    gpl = ("This program is free software: you can redistribute it and/or modify\n"
+           "it under the terms of the GNU General Public License as published by")
+    mit = "Permission is hereby granted, free of\ncharge, to any person\nobtaining a copy of this software"
+    text = f"pale words\n{gpl}\n\nReleased under the MIT License.\nLicensed under CC BY 4.0.\n\n{mit}"
+    assert [(n[0], n[1], n[4]) for n in model.notices(text)] == [
+        (1, "gpl", gpl), (4, "mit", "Released under the MIT License."), (5, "cc-by", "Licensed under CC BY 4.0."), (7, "mit", mit)]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     ranks, spec = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json")
