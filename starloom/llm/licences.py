@@ -46,6 +46,20 @@ TEMPLATES = {
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "Licensed under a Creative Commons Attribution-NonCommercial License."],
 }
 UNKNOWN, NONE = "unknown", "none"
+# Names that are a notice when they stand alone or end a copyright line. Case
+# counts: "mit" is also a common word.
+_VERSION = r"(?:[ -]?[vV]?\d+(?:\.\d+)*)?"
+NAMES = {
+    "mit": r"MIT",
+    "apache-2.0": r"(?:Apache|ASL)(?: License,?)?[ -](?:[vV]ersion )?[vV]?2(?:\.0)?",
+    "gpl": rf"(?:GNU )?GPL{_VERSION}(?:\+|-only|-or-later)?",
+    "bsd": r"(?:[0234]-[Cc]lause )?BSD(?:[ -][0234](?:-[Cc]lause)?)?",
+    "mpl-2.0": r"MPL[ -]?[vV]?2(?:\.0)?",
+    "cc-by": rf"CC[ -]BY{_VERSION}",
+    "cc-by-sa": rf"CC[ -]BY-SA{_VERSION}",
+    "cc-by-nc": rf"CC[ -]BY-NC{_VERSION}",
+    UNKNOWN: rf"(?:GNU )?[AL]GPL{_VERSION}(?:\+|-only|-or-later)?|CC[ -]BY-(?:ND|NC-SA|NC-ND){_VERSION}|CC0{_VERSION}",
+}
 OTHER_WORDING = [
     "All rights reserved.", "Copyright by the author, all rights reserved.", "Distributed under a proprietary license.",
     "Use of this text requires a license from the publisher.", "See the license file for the terms of use.",
@@ -59,6 +73,11 @@ CONFIRMED = 0.6
 WRAPPED_WORDS = 40
 
 _WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_SHORT = re.compile(
+    r"\W*(?:(?:©|\([cC]\)|[Cc]opyright|COPYRIGHT|[Ll]icen[cs]e:)(?:.*\W)?)?(?:[Tt]he )?(?:"
+    + "|".join(f"({name})" for name in NAMES.values()) + r")(?: [Ll]icen[cs]e)?\W*")
+# Short words that tell a licence in a longer line.
+_TELLING = {"gpl", "lgpl", "agpl", "cc by", "cc by-sa", "cc by-nc", "gnu gpl", "gnu lgpl"}
 _FILLER = ["2019", "2024", "contributors", "project", "authors", "file", "text", "work", "the", "please", "note"]
 
 
@@ -116,10 +135,15 @@ class LicenceModel:
         return e / e.sum(axis=-1, keepdims=True)
 
     def classify(self, paragraph: str) -> tuple[str, float, float]:
-        """The family, its probability, and the share of its best template's words that occur."""
+        """The family, its probability, and the share of its best template's words that occur.
+
+        A licence name that makes up the notice is certain.
+        """
+        if short := _SHORT.fullmatch(paragraph):
+            return list(NAMES)[short.lastindex - 1], 1.0, 1.0
         words = _words(paragraph)
         present = set(words)
-        if self._cues.isdisjoint(present):
+        if self._cues.isdisjoint(present) and _TELLING.isdisjoint(_grams(words)):
             return NONE, 1.0, 0.0
         rows = [self._grams[g] for g in _grams(words) if g in self._grams]
         p = self._softmax((self._weights[rows].sum(axis=0) + self._weights[-1]) / self._temperature)

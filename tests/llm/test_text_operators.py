@@ -245,6 +245,16 @@ def test_wrapped_licence_notices_are_judged_whole():
         (1, "gpl", gpl), (4, "mit", "Released under the MIT License."), (5, "cc-by", "Licensed under CC BY 4.0."), (7, "mit", mit)]
 
 
+def test_short_licence_notices_are_found():
+    model = licences.LicenceModel([sentence(random.Random(i), 20) for i in range(200)])
+    notices = {
+        "CC BY 4.0": "cc-by", "(c) 2020 Ann. CC BY 4.0": "cc-by", "CC BY-NC-SA 4.0": "unknown", "GNU GPL v3": "gpl", "LGPL-2.1": "unknown",
+        "MIT": "mit", "License: MIT": "mit", "BSD": "bsd", "BSD-3-Clause": "bsd", "Apache-2.0": "apache-2.0", "Available as CC BY 4.0": "cc-by",
+        "mit": "none", "We met at MIT": "none", "cc: Bob": "none",
+    }
+    assert {text: model.classify(text)[0] for text in notices} == notices
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     ranks, spec = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json")
