@@ -15,10 +15,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(fold == HELD_OUT_FOLD, F.lit(False))
 
 
+def _threshold(size: int, total: int) -> int:
+    """The 64-bit hash up to which ``size`` of ``total`` rows are expected."""
+    return min(2**63 - 1, (size << 64) // total - 2**63)
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` rows at most, chosen by a hash of ``doc_id`` and so repeatable."""
     total = rows.count()
     if total <= size:
         return rows
-    scale = 1_000_000
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(scale)) < int(scale * size / total))
+    return rows.where(F.xxhash64("doc_id", F.lit("sample")) <= _threshold(size, total))

@@ -19,7 +19,7 @@ import regex
 
 import corpus_pipeline
 from starloom.llm import (
-    byte_bpe, decontamination, exact_dedup, language_id, licences, ngram_join, sharding, token_counts, toxicity, url_rules,
+    byte_bpe, decontamination, exact_dedup, language_id, licences, ngram_join, samples, sharding, token_counts, toxicity, url_rules,
 )
 from starloom.llm.components import components
 from starloom.llm.jobs import tokenizer_file
@@ -255,6 +255,11 @@ def test_short_licence_notices_are_found():
     assert {text: model.classify(text)[0] for text in notices} == notices
 
 
+def test_samples_keep_their_size_on_large_tables(spark):
+    rows = spark.range(400_000_000).withColumnRenamed("id", "doc_id")
+    assert 200 < samples.bounded_sample(rows, 300).count() < 400
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     ranks, spec = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json")
