@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.samples import bounded_sample, held_out
+from starloom.llm.samples import bounded_sample_by, held_out
 from starloom.llm.storage import bound_batches
 
-# Labelled documents that the network is trained on, at most, and the windows taken of each.
+# Labelled documents that the network is trained on, about, and the windows taken of each.
 TRAINING_DOCUMENTS = 4_000
 TRAINING_WINDOWS = 3
 WINDOW = 192
@@ -138,12 +138,12 @@ def fit(texts: list[str], languages: list[str]) -> ByteNetwork:
 
 
 def learn(documents: DataFrame) -> ByteNetwork:
-    """A network from a bounded sample of the documents with a language, outside the held-out fold."""
+    """A network from a bounded sample of the documents of every language, outside the held-out fold."""
     known = documents.select("doc_id", "text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
     # The sample keeps a bounded piece from the middle of each text.
     middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - 1000)
-    rows = bounded_sample(known, TRAINING_DOCUMENTS).select(F.substring("text", middle, F.lit(2000)).alias("text"), "lang").toArrow()
+    rows = bounded_sample_by(known, TRAINING_DOCUMENTS, "lang").select(F.substring("text", middle, F.lit(2000)).alias("text"), "lang").toArrow()
     return fit(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 

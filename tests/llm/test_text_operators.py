@@ -260,6 +260,12 @@ def test_samples_keep_their_size_on_large_tables(spark):
     assert 200 < samples.bounded_sample(rows, 300).count() < 400
 
 
+def test_rare_languages_are_learnt_on_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_DOCUMENTS", 50)
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'some words' AS text", "if(id % 2000 = 0, 'is', 'en') AS lang")
+    assert language_id.learn(rows).languages == ["en", "is"]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     ranks, spec = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json")
