@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    byte_bpe, decontamination, exact_dedup, language_id, licences, ngram_join, sharding, token_counts, toxicity, url_rules,
+    byte_bpe, decontamination, exact_dedup, fill_middle, language_id, licences, ngram_join, sharding, token_counts, toxicity, url_rules,
 )
 from starloom.sources.tables import read_table
 
@@ -91,3 +91,11 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in documents."""
     documents = read_table(spark, tables_dir, "documents")
     return licences.licence_notices(documents, licences.learn(documents))
+
+
+def document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's fill-in-the-middle text and of the text restored from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"), restore=True)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
