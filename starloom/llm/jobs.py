@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    byte_bpe, decontamination, exact_dedup, fill_middle, language_id, licences, ngram_join, sharding, token_counts, toxicity, url_rules,
+    byte_bpe, decontamination, exact_dedup, fill_middle, language_id, licences, ngram_join, ranked_search, sharding, token_counts, toxicity, url_rules,
 )
 from starloom.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return made.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), top=20)
