@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    byte_bpe, decontamination, exact_dedup, fill_middle, language_id, licences, ngram_join, ranked_search, sharding, token_counts, toxicity, url_rules,
+    byte_bpe, decontamination, exact_dedup, fill_middle, language_id, licences, ngram_join, ranked_search, sharding, suffix_model, token_counts, toxicity, url_rules,
 )
 from starloom.sources.tables import read_table
 
@@ -104,3 +104,13 @@ def document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return ranked_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), top=20)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, by a model of six documents in seven; the others are held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7))
+    held_out = F.coalesce(fold == 2, F.lit(False))
+    model = suffix_model.learn(documents.where(~held_out))
+    return suffix_model.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
