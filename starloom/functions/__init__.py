@@ -10,7 +10,7 @@ from starloom.functions.money import (
     mean_half_up,
     money,
 )
-from starloom.functions.text import full_name, normal_form
+from starloom.functions.text import email_key, full_name, normal_form
 from starloom.functions.typing import (
     as_decimal,
     as_integer,
@@ -27,6 +27,7 @@ __all__ = [
     "checksum_key",
     "file_number",
     "loaded_file_number",
+    "email_key",
     "full_name",
     "is_export_file",
     "mean_half_up",

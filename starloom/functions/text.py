@@ -18,6 +18,12 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat_ws(" ", first, last)
 
 
+def email_key(c: Column | str) -> Column:
+    """An email without outer white space and in lower case; NULL if nothing is left."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.nullif(F.lower(F.regexp_replace(col, _EDGE_SPACE, "")), F.lit(""))
+
+
 def normal_form(c: Column | str) -> Column:
     """Trim, collapse each run of white space to one space, lower-case.
 

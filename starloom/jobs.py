@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import audit, checks, marts, questions
+from starloom.operators import audit, checks, marts, persons, questions
 from starloom.operators import star as star_ops
-from starloom.operators.staging import staging_from_records
-from starloom.plans import declare, marts_load, star_load
+from starloom.operators.profile import profile
+from starloom.operators.staging import EXPORT_COLUMNS, staging_from_records
+from starloom.plans import customer_master as master_load
+from starloom.plans import declare, marts_load, record_export, star_load
 from starloom.session import shared_dir
 from starloom.sources.catalog import Catalog
 from starloom.sources.store import job_store
@@ -179,6 +181,23 @@ def customers_by_country_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return audit.customers_by_country_approx(t["star_sale"], t["star_customer"])
 
 
+def seasonality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar month's revenue against an average month of its year."""
+    return questions.seasonality_index(report_time(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers scored by how recently, how often and how much they bought."""
+    t = _star(spark, tables_dir, "star_sale", "star_customer")
+    return persons.segments(t["star_sale"], t["star_customer"])
+
+
+def purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers come back, by month of first purchase and months since."""
+    t = _star(spark, tables_dir, "star_sale", "star_customer")
+    return persons.cohorts(t["star_sale"], t["star_customer"])
+
+
 # Star builders from the exported records ------------------------------------------------
 
 
@@ -231,6 +250,11 @@ def column_length_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.column_length_violations(staging, read_table(spark, tables_dir, "table_columns"))
 
 
+def staging_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, distinct, shortest, longest and most frequent values of every exported column."""
+    return profile(_staging(spark, tables_dir), EXPORT_COLUMNS)
+
+
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported records delivered more than once."""
     return checks.duplicate_records(_staging(spark, tables_dir, keep_source=True))
@@ -313,6 +337,16 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts_load.build_marts(read_star(spark, tables_dir), store, catalog)
 
 
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one master record per person and the map of customer ids; return the records."""
+    return master_load.write_customer_master(read_table(spark, tables_dir, "star_customer"), job_store(spark, "customer_master"))
+
+
+def report_record_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six reports as keyed field-value records; return them."""
+    return record_export.export_records(marts.all_reports(read_star(spark, tables_dir)), job_store(spark, "report_record_export"))
+
+
 def declare_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the declared tables in a fresh store; return their columns."""
     store = job_store(spark, "declare_tables")

@@ -63,6 +63,27 @@ def revenue_reconciliation(fact: DataFrame, reports: dict[str, DataFrame]) -> Da
     return reduce(DataFrame.unionByName, rows)
 
 
+_REVENUE_COLUMNS = ("revenue", "total_revenue", "total_spent")
+
+
+def report_totals(reports: dict[str, DataFrame]) -> DataFrame:
+    """Per report: its rows, and its revenue, units and sales in total.
+
+    A total is NULL when the report has no such column, or no value in it.
+    """
+    totals = []
+    for name, df in reports.items():
+        revenue = [cents(F.col(c)) for c in _REVENUE_COLUMNS if c in df.columns]
+        columns = {"revenue": revenue, "units": [F.col(c) for c in ("total_sold",) if c in df.columns],
+                   "sales": [F.col(c) for c in ("order_count",) if c in df.columns]}
+        sums = [
+            F.sum(found[0] if found else F.lit(None)).cast("double" if c == "revenue" else "bigint").alias(c)
+            for c, found in columns.items()
+        ]
+        totals.append(df.agg(F.count(F.lit(1)).alias("row_count"), *sums).select(F.lit(name).alias("mart_name"), "row_count", *columns))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def customers_by_country_approx(
     fact: DataFrame, customer: DataFrame, relative_error: float = 0.01
 ) -> DataFrame:

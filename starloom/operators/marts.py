@@ -31,6 +31,16 @@ REPORT_SORT_KEYS = {
     "report_quality": ["category", "product_name"],
 }
 
+# Report name -> the columns that tell its rows apart.
+REPORT_KEYS = {
+    "report_products": ["product_name", "category", "avg_rating", "total_reviews"],
+    "report_customers": ["customer_id"],
+    "report_time": ["year", "month"],
+    "report_stores": ["store_id"],
+    "report_suppliers": ["supplier_id"],
+    "report_quality": ["product_id"],
+}
+
 
 def _sales_per(fact: DataFrame, *keys: str) -> DataFrame:
     """Partial sums of the fact per key: units (when present), exact revenue, counts."""
@@ -56,10 +66,11 @@ def report_products(fact: DataFrame, product: DataFrame) -> DataFrame:
     Equal names with different ratings or review counts are separate rows; equal
     (name, category, rating, reviews) under several product ids share one row.
     """
-    return _products_from(product_sales(fact, product))
+    return products_from(product_sales(fact, product))
 
 
-def _products_from(sold: DataFrame) -> DataFrame:
+def products_from(sold: DataFrame) -> DataFrame:
+    """The product report from the sums of each product or group of equal products."""
     return (
         sold.groupBy("name", "category", "rating", "reviews")
         .agg(F.sum("_units").alias("total_sold"), F.sum("_revenue").alias("_revenue"))
@@ -76,12 +87,13 @@ def _products_from(sold: DataFrame) -> DataFrame:
 
 def report_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Spend, mean sale and number of sales per customer id with a sale."""
-    return _customers_from(
+    return customers_from(
         _sales_per(fact.where(F.col("customer_id").isNotNull()), "customer_id"), customer
     )
 
 
-def _customers_from(spent: DataFrame, customer: DataFrame) -> DataFrame:
+def customers_from(spent: DataFrame, customer: DataFrame) -> DataFrame:
+    """The customer report from the sums of each customer id."""
     attrs = customer.select(
         "customer_id", full_name("first_name", "last_name").alias("full_name"), "country"
     )
@@ -104,10 +116,11 @@ def report_time(fact: DataFrame) -> DataFrame:
     dated = fact.select(
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "total_price"
     )
-    return _months_from(_sales_per(dated, "year", "month"))
+    return months_from(_sales_per(dated, "year", "month"))
 
 
-def _months_from(per_month: DataFrame) -> DataFrame:
+def months_from(per_month: DataFrame) -> DataFrame:
+    """The monthly report from the sums of each year and month."""
     return per_month.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
@@ -119,10 +132,11 @@ def _months_from(per_month: DataFrame) -> DataFrame:
 
 def report_stores(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Revenue, mean sale and number of sales per store id with a sale."""
-    return _stores_from(_sales_per(fact.where(F.col("store_id").isNotNull()), "store_id"), store)
+    return stores_from(_sales_per(fact.where(F.col("store_id").isNotNull()), "store_id"), store)
 
 
-def _stores_from(sold: DataFrame, store: DataFrame) -> DataFrame:
+def stores_from(sold: DataFrame, store: DataFrame) -> DataFrame:
+    """The store report from the sums of each store id."""
     attrs = store.select("store_id", F.col("name").alias("store_name"), "city", "country")
     return sold.join(attrs, "store_id").select(
         F.col("store_id").cast("bigint").alias("store_id"),
@@ -152,10 +166,11 @@ def report_suppliers(fact: DataFrame, supplier: DataFrame, product: DataFrame) -
         F.count("price").alias("_priced"),
         F.count(F.lit(1)).alias("_sales"),
     )
-    return _suppliers_from(per_supplier, supplier)
+    return suppliers_from(per_supplier, supplier)
 
 
-def _suppliers_from(per_supplier: DataFrame, supplier: DataFrame) -> DataFrame:
+def suppliers_from(per_supplier: DataFrame, supplier: DataFrame) -> DataFrame:
+    """The supplier report from the sums of each supplier id; ``_priced`` counts list prices."""
     attrs = supplier.select("supplier_id", F.col("name").alias("supplier_name"), "country")
     return per_supplier.join(attrs, "supplier_id").select(
         F.col("supplier_id").cast("bigint").alias("supplier_id"),
@@ -169,10 +184,11 @@ def _suppliers_from(per_supplier: DataFrame, supplier: DataFrame) -> DataFrame:
 
 def report_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Rating, review count and units sold per sold product id."""
-    return _quality_from(product_sales(fact, product))
+    return quality_from(product_sales(fact, product))
 
 
-def _quality_from(sold: DataFrame) -> DataFrame:
+def quality_from(sold: DataFrame) -> DataFrame:
+    """The quality report from the units and attributes of each product id."""
     return sold.select(
         F.col("product_id").cast("bigint").alias("product_id"),
         F.col("name").alias("product_name"),
@@ -210,7 +226,7 @@ def all_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     Accepts either naming of the star tables: ``fact_sales``/``dim_*`` as the
     builder writes them, or ``star_sale``/``star_*`` as a warehouse holds them.
     """
-    t = _star_aliases(star)
+    t = star_aliases(star)
     return {
         "report_products": report_products(t["fact"], t["product"]),
         "report_customers": report_customers(t["fact"], t["customer"]),
@@ -221,7 +237,8 @@ def all_reports(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _star_aliases(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def star_aliases(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The star's tables by role: fact, customer, product, store and supplier."""
     names = {
         "fact": ("fact_sales", "star_sale"),
         "customer": ("dim_customer", "star_customer"),
@@ -302,7 +319,7 @@ def reports_from_rollups(rollups: DataFrame, star: dict[str, DataFrame]) -> dict
     Gives the same rows as ``all_reports``; use it when the roll-ups are
     stored or checkpointed, so the fact is scanned once for all six.
     """
-    t = _star_aliases(star)
+    t = star_aliases(star)
     per_product = _rollup(rollups, "product", ["product_id"])
     attrs = t["product"].select("product_id", "name", "category", "rating", "reviews", "price")
     sold = per_product.join(attrs, "product_id")
@@ -317,10 +334,10 @@ def reports_from_rollups(rollups: DataFrame, star: dict[str, DataFrame]) -> dict
         F.sum("_sales").alias("_sales"),
     )
     return {
-        "report_products": _products_from(sold),
-        "report_customers": _customers_from(_rollup(rollups, "customer", ["customer_id"]), t["customer"]),
-        "report_time": _months_from(_rollup(rollups, "month", [])),
-        "report_stores": _stores_from(_rollup(rollups, "store", ["store_id"]), t["store"]),
-        "report_suppliers": _suppliers_from(per_supplier, t["supplier"]),
-        "report_quality": _quality_from(sold),
+        "report_products": products_from(sold),
+        "report_customers": customers_from(_rollup(rollups, "customer", ["customer_id"]), t["customer"]),
+        "report_time": months_from(_rollup(rollups, "month", [])),
+        "report_stores": stores_from(_rollup(rollups, "store", ["store_id"]), t["store"]),
+        "report_suppliers": suppliers_from(per_supplier, t["supplier"]),
+        "report_quality": quality_from(sold),
     }

@@ -258,3 +258,18 @@ def sales_summary(months: DataFrame) -> DataFrame:
         F.col("_most.month").cast("int").alias("most_month"),
         F.col("_most.order_count").cast("bigint").alias("most_orders"),
     )
+
+
+def seasonality_index(report_time: DataFrame) -> DataFrame:
+    """Per calendar month, its revenue next to an average month of the same year.
+
+    Only years with revenue in all twelve months count, each with the same
+    weight, so the twelve indexes sum to 12. Without a full year there are no rows.
+    """
+    months = report_time.where(F.col("year").isNotNull())
+    average = (F.sum(cents(F.col("total_revenue"))).cast("double") / 12).alias("_average")
+    years = months.groupBy("year").agg(average, F.count("total_revenue").alias("_months")).where("_months = 12 AND _average > 0")
+    ratio = F.col("total_revenue") / F.col("_average")
+    return months.join(years, "year").groupBy("month").agg(
+        F.count(F.lit(1)).alias("year_count"), F.avg(ratio).alias("seasonal_index"),
+        F.min(ratio).alias("lowest_ratio"), F.max(ratio).alias("highest_ratio"))

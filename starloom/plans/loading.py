@@ -26,6 +26,17 @@ def load_staging(spark: SparkSession, landing: str, store: TableStore) -> DataFr
     return store.read(STAGING_TABLE)
 
 
+def append_staging(spark: SparkSession, landing: str, store: TableStore) -> DataFrame:
+    """Add the records of every export file of ``landing`` to the staging table.
+
+    Rows and files that are there stay as they are, so a file delivered again
+    adds its records again; ``load_staging`` is the load that replaces. Returns
+    the whole staging table.
+    """
+    store.append(STAGING_TABLE, read_landing(exact_header_session(spark), landing))
+    return store.read(STAGING_TABLE)
+
+
 def csv_to_marts(
     spark: SparkSession, landing: str, store: TableStore, table_columns: DataFrame
 ) -> DataFrame:

@@ -22,6 +22,7 @@ _SAME_AS = {
     "staging_file_stream": "staging_rows",
     "report_time_stream": "monthly_sales_from_records",
     "build_star_resume": "star_table_counts",
+    "marts_incremental_refresh": "report_totals",
 }
 
 

@@ -60,7 +60,7 @@ def exact_header_session(spark: SparkSession) -> SparkSession:
 
 def stream_landing(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as an unbounded stream over files arriving in ``folder``."""
-    reader = spark.readStream.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).option("maxFileAge", KEEP_FILES)
+    reader = exact_header_session(spark).readStream.schema(EXPORT_SCHEMA).options(**CSV_READ_OPTIONS).option("maxFileAge", KEEP_FILES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return _with_file_id(reader.csv(folder))

@@ -15,6 +15,16 @@ which batch holds the current rows of each file; appending to the ledger
 commits a delivery in all tables at once. Re-delivering a file
 makes its newest batch current; the rows of other files are not rewritten.
 
+A table can also grow: ``append`` adds a folder of rows to the current snapshot
+and rewrites nothing, and ``write_changes`` adds a folder of new, changed and
+removed rows that readers merge by key (``read_keyed``).
+
+Every ``LOG_CHECKPOINT`` commits the log is written once more as one file with
+the names of the log files it covers. A reader opens the newest of these
+checkpoints and the log files that it does not cover, so opening a store takes a
+handful of small files after any number of commits, and commits of writers that
+do not know of a checkpoint are never missed.
+
 The commit log also records runs: a job that writes several tables can mark
 each table as written within a run and mark the run complete, so a restarted
 job finds the tables its stopped run already wrote.
@@ -26,6 +36,7 @@ import threading
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +57,14 @@ LOG_SCHEMA = T.StructType(
 
 BATCH_COLUMN = "load_batch"
 
+# Commits after which the log is summed up in one file.
+LOG_CHECKPOINT = 20
+# Folders of changes after which a table is written anew without them.
+CHANGES_KEPT = 10
+
+REMOVED = "_removed"
+_CHANGE = "_change"
+
 
 def _version() -> int:
     return time.time_ns()
@@ -58,6 +77,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: list[dict] | None = None
+        self._commits = 0
         # Appends to the log folder must not overlap: two jobs committing into
         # one output folder at once would clash in the output committer.
         self._log_lock = threading.Lock()
@@ -68,14 +88,35 @@ class TableStore:
     def _log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def log(self) -> DataFrame:
-        """The commit log as a DataFrame (empty before the first commit)."""
+    def _log_files(self, path: str) -> list[str]:
+        """The names of the log's files, oldest folder first; none is opened for this."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
+            return sorted(self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path).inputFiles())
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            return []
+
+    def files_to_open(self, logged: list[str] | None = None) -> list[str]:
+        """The files that hold the log, or its part ``logged``: the newest checkpoint and all that it does not cover."""
+        newest = self._log_files(self._checkpoint_path)[-1:]
+        covered = set()
+        if newest:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(*newest).where(F.col("event") == "covered")
+            covered = {r["location"] for r in rows.select("location").collect()}
+        logged = self._log_files(self._log_path) if logged is None else logged
+        return newest + [f for f in logged if f.rpartition("/")[2] not in covered]
+
+    @property
+    def _checkpoint_path(self) -> str:
+        return f"{self.root}/_log_checkpoints"
+
+    def log(self, logged: list[str] | None = None) -> DataFrame:
+        """The commit log as a DataFrame (empty before the first commit)."""
+        files = self.files_to_open(logged)
+        if not files:
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*files).where(F.col("event") != "covered")
 
     def _entries(self) -> list[dict]:
         # The log holds one small row per commit; it is read once per store
@@ -85,6 +126,13 @@ class TableStore:
             self._cache.sort(key=lambda e: e["seq"])
         return self._cache
 
+    def _checkpoint_log(self) -> None:
+        """Sum up the log as it is stored now, commits of other writers included."""
+        files = self._log_files(self._log_path)
+        covered = [(0, "covered", None, None, None, f.rpartition("/")[2], None) for f in files]
+        path = f"{self._checkpoint_path}/v{_version():020d}"
+        self.log(files).union(self.spark.createDataFrame(covered, LOG_SCHEMA)).coalesce(1).write.parquet(path)
+
     def _append_log(self, **fields) -> None:
         self._append_log_rows([fields])
 
@@ -101,6 +149,9 @@ class TableStore:
                 self._log_path
             )
             cache.extend(rows)
+            self._commits += 1
+            if self._commits % LOG_CHECKPOINT == 0:
+                self._checkpoint_log()
 
     # Whole tables ----------------------------------------------------------------------
 
@@ -161,22 +212,81 @@ class TableStore:
             ]
         )
 
-    def location(self, table: str) -> str | None:
-        """The folder of the table's current snapshot, or None."""
-        found = [e for e in self._entries() if e["event"] == "table" and e["table_name"] == table]
-        return found[-1]["location"] if found else None
+    def locations(self, table: str) -> list[str]:
+        """The folders of the table's current rows: its latest snapshot and what was appended since."""
+        found: list[str] = []
+        for e in self._entries():
+            if e["table_name"] == table and e["event"] in ("table", "append"):
+                found = [*found, e["location"]] if e["event"] == "append" else [e["location"]]
+        return found
 
     def exists(self, table: str) -> bool:
-        return self.location(table) is not None
+        return bool(self.locations(table))
 
     def read(self, table: str) -> DataFrame:
-        location = self.location(table)
-        if location is None:
+        locations = self.locations(table)
+        if not locations:
             raise KeyError(f"table {table!r} has not been written to {self.root}")
-        return self.spark.read.parquet(location)
+        return self.spark.read.parquet(*locations)
+
+    # Tables that grow or change -----------------------------------------------------------
+
+    def append(self, table: str, df: DataFrame) -> str:
+        """Add the rows of ``df`` to ``table``, which need not exist; its earlier files stay as they are."""
+        location = self._write_snapshot(table, df, None)
+        self._append_log(event="append", table_name=table, location=location)
+        return location
+
+    def write_changes(self, changes: dict[str, DataFrame], parallelism: int = 4) -> None:
+        """Add new, changed and removed rows to several tables, in one commit.
+
+        The rows have the table's columns and ``REMOVED``, true for a key that is
+        gone. The tables' earlier files stay as they are; read them with ``read_keyed``.
+        """
+        change = _version()
+
+        def one(name: str) -> str:
+            return self._write_snapshot(name, changes[name].withColumn(_CHANGE, F.lit(change)), None)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            locations = list(pool.map(one, changes))
+        self._append_log_rows(
+            [{"event": "change", "table_name": n, "location": loc} for n, loc in zip(changes, locations)]
+        )
+
+    def _changes(self, table: str) -> list[str]:
+        found: list[str] = []
+        for e in self._entries():
+            if e["table_name"] == table and e["event"] in ("table", "change"):
+                found = [*found, e["location"]] if e["event"] == "change" else []
+        return found
+
+    def read_keyed(self, table: str, keys: list[str]) -> DataFrame:
+        """The current rows of a table with changes, one per key; NULL is a key like any other.
+
+        Of several changes of a key the latest counts. The changes are few next to
+        the table, which is read once and not shuffled while they are small enough
+        to broadcast.
+        """
+        rows, changes = self.read(table), self._changes(table)
+        if not changes:
+            return rows
+        newest = self.spark.read.parquet(*changes)
+        if len(changes) > 1:
+            others = F.struct(*(c for c in newest.columns if c not in keys))
+            newest = newest.groupBy(*keys).agg(F.max_by(others, _CHANGE).alias("_latest")).select(*keys, "_latest.*")
+        renamed = newest.select(*(F.col(k).alias(f"_changed_{k}") for k in keys))
+        same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in keys))
+        kept = rows.join(renamed, same, "left_anti")
+        return kept.unionByName(newest.where(~F.col(REMOVED)).select(*rows.columns))
+
+    def merge_changes(self, tables: dict[str, list[str]], sort_by: dict[str, list[str]] | None = None) -> None:
+        """Write tables that have gathered ``CHANGES_KEPT`` folders of changes anew, given their keys."""
+        due = {name: keys for name, keys in tables.items() if len(self._changes(name)) >= CHANGES_KEPT}
+        self.write_all({name: self.read_keyed(name, keys) for name, keys in due.items()}, sort_by)
 
     def tables(self) -> list[str]:
-        return sorted({e["table_name"] for e in self._entries() if e["event"] == "table"})
+        return sorted({e["table_name"] for e in self._entries() if e["event"] in ("table", "append")})
 
     # Runs ------------------------------------------------------------------------------
 

@@ -7,6 +7,7 @@ Reads are lazy: Catalyst prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +40,9 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession).rstrip('/')}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_all(frames: dict[str, DataFrame], parallelism: int = 6) -> dict[str, DataFrame]:
+    """Several frames ``stored``, their jobs overlapping."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(frames, pool.map(stored, frames.values())))

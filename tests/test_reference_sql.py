@@ -20,7 +20,8 @@ STATED = [
     "primary_key_check", "foreign_key_check", "column_length_check", "duplicate_records",
     "store_variant_report", "landing_file_audit", "star_reference_check", "row_count_audit",
     "revenue_reconciliation", "mart_not_null_check", "report_sellers", "customer_variant_report",
-    "star_key_check", "supplier_variant_report",
+    "star_key_check", "supplier_variant_report", "customer_master", "customer_segments", "purchase_cohorts",
+    "staging_profile", "report_record_export", "seasonality_index",
 ]
 
 

@@ -66,3 +66,43 @@ def test_a_failed_table_leaves_its_whole_group_uncommitted(spark, scratch):
     again = TableStore(spark, scratch)
     assert again.read("a").count() == 2
     assert not again.exists("b")
+
+
+def test_appending_keeps_earlier_files(spark, scratch):
+    store = TableStore(spark, scratch)
+    first = store.append("t", spark.range(3))
+    before = sorted(os.listdir(first))
+    store.append("t", spark.range(2))
+    assert sorted(os.listdir(first)) == before
+    assert sorted(r["id"] for r in TableStore(spark, scratch).read("t").collect()) == [0, 0, 1, 1, 2]
+    store.write("t", spark.range(1))
+    assert store.read("t").count() == 1
+
+
+def test_changes_merge_by_key_with_null_keys(spark, scratch, monkeypatch):
+    schema = "k string, n int, v string"
+    store = TableStore(spark, scratch)
+    store.write("t", spark.createDataFrame([("a", 1, "x"), ("a", None, "x"), (None, None, "x"), ("b", 2, "x")], schema))
+    changed = schema + ", _removed boolean"
+    store.write_changes({"t": spark.createDataFrame([("a", None, "y", False), ("c", 3, "y", False)], changed)})
+    store.write_changes({"t": spark.createDataFrame([(None, None, None, True), ("c", 3, "z", False)], changed)})
+    expected = [("a", None, "y"), ("a", 1, "x"), ("b", 2, "x"), ("c", 3, "z")]
+    again = TableStore(spark, scratch)
+    assert sorted(map(tuple, again.read_keyed("t", ["k", "n"]).collect()), key=str) == sorted(expected, key=str)
+    monkeypatch.setattr("starloom.sources.store.CHANGES_KEPT", 2)
+    again.merge_changes({"t": ["k", "n"]})
+    assert sorted(map(tuple, again.read("t").collect()), key=str) == sorted(expected, key=str)
+
+
+def test_a_reader_opens_few_log_files_after_many_commits(spark, scratch, monkeypatch):
+    monkeypatch.setattr("starloom.sources.store.LOG_CHECKPOINT", 4)
+    early = TableStore(spark, scratch)
+    store = TableStore(spark, scratch)
+    early.begin_run("early")
+    for i in range(9):
+        store.write("t", spark.range(i))
+    # A writer that opened the store before the checkpoints must not be lost.
+    early.write("other", spark.range(2))
+    again = TableStore(spark, scratch)
+    assert again.read("t").count() == 8 and again.read("other").count() == 2 and again.open_run("early")
+    assert len(again.files_to_open()) <= 4

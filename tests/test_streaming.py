@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from starloom.operators.marts import report_time
 from starloom.operators.star import fact_sales
 from starloom.operators.staging import EXPORT_COLUMNS
@@ -70,3 +73,15 @@ def test_a_backlog_is_read_in_bounded_batches(spark, scratch):
     query.awaitTermination()
     assert len(query.recentProgress) >= len(FILES)
     assert spark.read.parquet(out).count() == 6
+
+
+def test_streams_reject_a_header_in_another_letter_case(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "shop (1).csv"), "w", encoding="utf-8") as f:
+        f.write(HEADER.upper() + "\n" + "," * (len(EXPORT_COLUMNS) - 1) + "\n")
+    with pytest.raises(StreamingQueryException):
+        landing_stream.start_staging_stream(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "a")).awaitTermination()
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    with pytest.raises(StreamingQueryException):
+        landing_stream.start_monthly_stream(spark, landing, store, os.path.join(scratch, "b")).awaitTermination()
