@@ -25,6 +25,7 @@ from starloom.operators.staging import STAGING_COLUMNS
 from starloom.operators.star import (
     STORE_ATTRIBUTES,
     SUPPLIER_ATTRIBUTES,
+    fact_sales,
     staging_record_key,
     store_key,
     supplier_key,
@@ -65,17 +66,33 @@ def primary_key_violations(staging: DataFrame) -> DataFrame:
     ``dim_supplier``: checksum keys shared by two or more distinct seven-value
     tuples (row_count = number of tuples), including NULL against ``''``.
     """
+    return _primary_keys(
+        staging.select(staging_record_key("id").alias("key_value")),
+        dim_store=staging.select(store_key().alias("key_value"), *STORE_ATTRIBUTES),
+        dim_supplier=staging.select(supplier_key().alias("key_value"), *SUPPLIER_ATTRIBUTES),
+    )
+
+
+def primary_key_violations_in_rows(rows: DataFrame) -> DataFrame:
+    """The same for the typed rows of ``star_rows``."""
+    return _primary_keys(
+        rows.select(F.col("sale_id").alias("key_value")),
+        dim_store=rows.select(F.col("store_id").alias("key_value"), "dim_store.*"),
+        dim_supplier=rows.select(F.col("supplier_id").alias("key_value"), "dim_supplier.*"),
+    )
+
+
+def _primary_keys(sales: DataFrame, **entities: DataFrame) -> DataFrame:
     sale_keys = (
-        staging.select(staging_record_key("id").alias("key_value"))
-        .groupBy("key_value")
+        sales.groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("key_value").isNull() | (F.col("row_count") > 1))
         .select(F.lit("fact_sales").alias("table_name"), "key_value", "row_count")
     )
 
-    def collisions(table: str, key, attrs: list[str]) -> DataFrame:
+    def collisions(table: str) -> DataFrame:
         return (
-            staging.select(key.alias("key_value"), *attrs)
+            entities[table]
             .distinct()
             .groupBy("key_value")
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -83,20 +100,10 @@ def primary_key_violations(staging: DataFrame) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "key_value", "row_count")
         )
 
-    return _union(
-        [
-            sale_keys,
-            collisions("dim_store", store_key(), STORE_ATTRIBUTES),
-            collisions("dim_supplier", supplier_key(), SUPPLIER_ATTRIBUTES),
-        ]
-    )
+    return _union([sale_keys, *map(collisions, entities)])
 
 
-REFERENCE_COLUMNS = {
-    "customer_id": "sale_customer_id",
-    "seller_id": "sale_seller_id",
-    "product_id": "sale_product_id",
-}
+REFERENCE_COLUMNS = ["customer_id", "seller_id", "product_id"]
 
 
 def foreign_key_violations(staging: DataFrame) -> DataFrame:
@@ -107,21 +114,26 @@ def foreign_key_violations(staging: DataFrame) -> DataFrame:
     references of all three columns are checked against the record keys in one
     anti-join (see ``unmatched``).
     """
-    refs = staging.select(
-        staging_record_key("id").alias("sale_id"),
+    return foreign_key_violations_in_rows(fact_sales(staging))
+
+
+def foreign_key_violations_in_rows(sales: DataFrame) -> DataFrame:
+    """The same for rows with the typed columns of the fact."""
+    refs = sales.select(
+        "sale_id",
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(name).alias("column_name"),
-                        staging_record_key(source).alias("key_value"),
+                        F.col(name).alias("key_value"),
                     )
-                    for name, source in REFERENCE_COLUMNS.items()
+                    for name in REFERENCE_COLUMNS
                 ]
             )
         ),
     ).where(F.col("key_value").isNotNull())
-    keys = staging.select(staging_record_key("id").alias("key_value")).where(
+    keys = sales.select(F.col("sale_id").alias("key_value")).where(
         F.col("key_value").isNotNull()
     )
     return unmatched(refs, keys).select("sale_id", "column_name", "key_value")
@@ -133,8 +145,15 @@ def column_length_violations(staging: DataFrame, table_columns: DataFrame) -> Da
     The rules come from the catalog; every staging row is checked against all
     of them in one narrow pass (no shuffle). Length counts Unicode characters.
     """
+    origin = _origin(staging)
+    found = staging.select(origin, "id", F.explode(length_violations(staging.columns, table_columns)).alias("v"))
+    return found.select(origin, "id", "v.*")
+
+
+def length_violations(columns: list[str], table_columns: DataFrame) -> Column:
+    """The values of a staging row that are too long, as an array, for the staging ``columns`` there are."""
     rules = Catalog.from_frame(table_columns).length_rules()
-    present = set(staging.columns)
+    present = set(columns)
     checks = [
         F.when(
             F.length(F.col(r.source_column)) > r.max_length,
@@ -148,14 +167,9 @@ def column_length_violations(staging: DataFrame, table_columns: DataFrame) -> Da
         for r in rules
         if r.source_column in present
     ]
-    origin = _origin(staging)
     if not checks:
-        empty = F.array().cast(
-            "array<struct<table_name:string,column_name:string,length:int,max_length:int>>"
-        )
-        return staging.select(origin, "id", F.explode(empty).alias("v")).select(origin, "id", "v.*")
-    found = F.filter(F.array(*checks), lambda v: v.isNotNull())
-    return staging.select(origin, "id", F.explode(found).alias("v")).select(origin, "id", "v.*")
+        return F.array().cast("array<struct<table_name:string,column_name:string,length:int,max_length:int>>")
+    return F.filter(F.array(*checks), lambda v: v.isNotNull())
 
 
 def _record_number(c: Column) -> Column:

@@ -255,89 +255,3 @@ def star_aliases(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
         else:
             raise KeyError(f"star has no {' or '.join(candidates)} table")
     return out
-
-
-# Shared roll-ups ---------------------------------------------------------------------------
-
-# The per-key partial sums the six reports start from, as grouping sets.
-ROLLUP_COLUMNS = ["product_id", "customer_id", "store_id", "supplier_id", "year", "month"]
-ROLLUP_SETS = {
-    "product": ["product_id"],
-    "customer": ["customer_id"],
-    "store": ["store_id"],
-    "month": ["year", "month"],
-    "supplier_product": ["supplier_id", "product_id"],
-}
-
-
-def _grouping_id(columns: list[str]) -> int:
-    # Spark's grouping_id sets one bit per grouping column left out of the set,
-    # the first column being the most significant bit.
-    n = len(ROLLUP_COLUMNS)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(ROLLUP_COLUMNS) if c not in columns)
-
-
-def sales_rollups(fact: DataFrame) -> DataFrame:
-    """Every per-key partial sum of the reports from one scan of the fact.
-
-    One grouping-sets aggregation (per product, customer, store, month, and
-    supplier and product) replaces one fact scan per report; ``_set`` names
-    the grouping set of each row. The result is small next to the fact: one
-    row per key of each set.
-    """
-    rows = fact.select(
-        *ROLLUP_COLUMNS[:4],
-        F.year("sale_date").cast("int").alias("year"),
-        F.month("sale_date").cast("int").alias("month"),
-        "quantity",
-        "total_price",
-    )
-    sets = list(ROLLUP_SETS.values())
-    by_id = {_grouping_id(cols): name for name, cols in ROLLUP_SETS.items()}
-    set_name = F.lit(None).cast("string")
-    for gid, name in by_id.items():
-        set_name = F.when(F.grouping_id() == gid, F.lit(name)).otherwise(set_name)
-    return rows.groupingSets(sets, *ROLLUP_COLUMNS).agg(
-        F.sum("quantity").alias("_units"),
-        F.sum("total_price").alias("_revenue"),
-        F.count("total_price").alias("_priced"),
-        F.count(F.lit(1)).alias("_sales"),
-        set_name.alias("_set"),
-    )
-
-
-def _rollup(rollups: DataFrame, name: str, not_null: list[str]) -> DataFrame:
-    keep = rollups.where(F.col("_set") == name)
-    for c in not_null:
-        keep = keep.where(F.col(c).isNotNull())
-    return keep.select(*ROLLUP_SETS[name], "_units", "_revenue", "_priced", "_sales")
-
-
-def reports_from_rollups(rollups: DataFrame, star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six reports from ``sales_rollups`` and the star's dimensions.
-
-    Gives the same rows as ``all_reports``; use it when the roll-ups are
-    stored or checkpointed, so the fact is scanned once for all six.
-    """
-    t = star_aliases(star)
-    per_product = _rollup(rollups, "product", ["product_id"])
-    attrs = t["product"].select("product_id", "name", "category", "rating", "reviews", "price")
-    sold = per_product.join(attrs, "product_id")
-    pairs = _rollup(rollups, "supplier_product", ["supplier_id", "product_id"]).join(
-        t["product"].select("product_id", "price"), "product_id"
-    )
-    per_supplier = pairs.groupBy("supplier_id").agg(
-        F.sum("_revenue").alias("_revenue"),
-        # As narrow as a plain sum of prices, so the mean keeps its places until it is rounded.
-        F.sum(F.col("price") * F.col("_sales")).cast("decimal(20,2)").alias("_price_sum"),
-        F.sum(F.when(F.col("price").isNotNull(), F.col("_sales"))).alias("_priced"),
-        F.sum("_sales").alias("_sales"),
-    )
-    return {
-        "report_products": products_from(sold),
-        "report_customers": customers_from(_rollup(rollups, "customer", ["customer_id"]), t["customer"]),
-        "report_time": months_from(_rollup(rollups, "month", [])),
-        "report_stores": stores_from(_rollup(rollups, "store", ["store_id"]), t["store"]),
-        "report_suppliers": suppliers_from(per_supplier, t["supplier"]),
-        "report_quality": quality_from(sold),
-    }

@@ -244,19 +244,48 @@ def fact_sales(
     ``total_price`` is the exported total, never price times quantity. With
     ``by_file`` the row keeps the ``file_id`` of the export file it came from.
     """
-    lead = [F.col("file_id")] if by_file else []
-    return staging.select(
-        *lead,
-        staging_record_key("id", stride).alias("sale_id"),
-        staging_record_key("sale_customer_id", stride).alias("customer_id"),
-        staging_record_key("sale_seller_id", stride).alias("seller_id"),
-        staging_record_key("sale_product_id", stride).alias("product_id"),
-        store_key(wide_keys).alias("store_id"),
-        supplier_key(wide_keys).alias("supplier_id"),
-        parse_date("sale_date").alias("sale_date"),
-        as_integer("sale_quantity").alias("quantity"),
-        as_decimal("sale_total_price", 10, 2).alias("total_price"),
-    )
+    lead = ["file_id"] if by_file else []
+    return staging.select(*lead, *(c.alias(name) for name, c in _fact(stride, wide_keys).items()))
+
+
+def _fact(stride: int, wide_keys: bool) -> dict[str, Column]:
+    return {
+        "sale_id": staging_record_key("id", stride),
+        "customer_id": staging_record_key("sale_customer_id", stride),
+        "seller_id": staging_record_key("sale_seller_id", stride),
+        "product_id": staging_record_key("sale_product_id", stride),
+        "store_id": store_key(wide_keys),
+        "supplier_id": supplier_key(wide_keys),
+        "sale_date": parse_date("sale_date"),
+        "quantity": as_integer("sale_quantity"),
+        "total_price": as_decimal("sale_total_price", 10, 2),
+    }
+
+
+def star_rows(staging: DataFrame, wide_keys: bool = False, **more: Column) -> DataFrame:
+    """All that the star takes from each staging row, typed once.
+
+    The columns of the fact come first, then the attributes of each dimension as
+    one struct named like it, so readers of a single dimension read only its
+    columns. ``more`` adds columns of one's own over the staging columns.
+    """
+    attributes = [
+        F.struct(*((F.col(source) if isinstance(source, str) else source()).alias(target) for target, source in d.columns.items())).alias(name)
+        for name, d in DIMENSIONS.items()
+    ]
+    extra = [c.alias(name) for name, c in more.items()]
+    fact = [c.alias(name) for name, c in _fact(1000, wide_keys).items()]
+    return staging.select("file_id", "id", *fact, *attributes, *extra)
+
+
+def star_from_rows(rows: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions and the fact from ``star_rows``, in the order they must be written."""
+    frames = {}
+    for name, d in DIMENSIONS.items():
+        key = d.key_name if d.few_values else "sale_id"
+        entities = rows.select(F.col(key).alias(d.key_name), f"{name}.*").where(F.col(d.key_name).isNotNull())
+        frames[name] = dedup_by_key(entities, d.key_name, few_values=d.few_values)
+    return frames | {"fact_sales": rows.select(*_fact(1000, False))}
 
 
 DIMENSION_KEYS = {name: d.key_name for name, d in DIMENSIONS.items()}

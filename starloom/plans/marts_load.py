@@ -12,20 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.audit import row_count_audit
-from starloom.operators.marts import REPORT_SORT_KEYS, reports_from_rollups, sales_rollups
+from starloom.operators.marts import REPORT_SORT_KEYS, all_reports
 from starloom.sources.catalog import Catalog
 from starloom.sources.store import TableStore
 
 REPORT_ORDER = list(REPORT_SORT_KEYS)
 
 
-ROLLUP_TABLE = "sales_rollups"
-
-
-def _fact(star: dict[str, DataFrame]) -> DataFrame:
-    return star["fact_sales"] if "fact_sales" in star else star["star_sale"]
-
-
 def build_marts(
     star: dict[str, DataFrame],
     store: TableStore,
@@ -34,13 +27,12 @@ def build_marts(
 ) -> DataFrame:
     """Write the six reports; return (mart_name, row_count) of what was written.
 
-    The fact is scanned once: its per-key partial sums for all six reports are
-    written as one roll-up table, and each report is finished from that table
-    and its dimension. The six report writes are independent; ``parallelism``
-    of them run at a time.
+    Each report reads the two to four columns of the fact that it needs and sums
+    them up in every task; customers and products have nearly as many keys as
+    there are sales, so a shared table of sums would be larger than the fact.
+    The six report writes are independent; ``parallelism`` of them run at a time.
     """
-    store.write(ROLLUP_TABLE, sales_rollups(_fact(star)))
-    reports = reports_from_rollups(store.read(ROLLUP_TABLE), star)
+    reports = all_reports(star)
     keys = {
         name: catalog.sort_key(name) if catalog is not None else REPORT_SORT_KEYS[name]
         for name in REPORT_ORDER

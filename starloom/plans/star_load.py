@@ -1,5 +1,9 @@
 """Build the star schema from staging rows, check it, and write it.
 
+The staging rows are read once. All that the star takes from them is typed and
+written as one table of rows, which checks, dimensions and fact then read, each
+only its own columns.
+
 Order matters for readers of an operational store: the five dimensions are
 written before the fact, so a sale never points at a dimension row that is
 not there yet. Before anything is written, the staging rows are checked for
@@ -24,30 +28,33 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators import checks
-from starloom.operators.star import STAR_WRITE_ORDER, STAR_WRITE_WAVES, build_star_frames
+from starloom.operators.star import STAR_WRITE_ORDER, STAR_WRITE_WAVES, star_from_rows, star_rows
 from starloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 JOB = "build_star"
 
-VIOLATION_TABLES = {
-    "violations_primary_key": checks.primary_key_violations,
-    "violations_foreign_key": checks.foreign_key_violations,
-}
+# The staging rows as the star needs them.
+ROWS_TABLE = "star_rows"
 
 
 class StarViolations(RuntimeError):
     """The staging rows break the star's declared constraints."""
 
 
-def check_staging(staging: DataFrame, table_columns: DataFrame | None) -> dict[str, DataFrame]:
-    """The violation tables for staging rows, by name."""
-    found = {name: check(staging) for name, check in VIOLATION_TABLES.items()}
-    if table_columns is not None:
-        found["violations_column_length"] = checks.column_length_violations(staging, table_columns)
+def check_rows(rows: DataFrame) -> dict[str, DataFrame]:
+    """The violation tables for typed rows, by name."""
+    found = {
+        "violations_primary_key": checks.primary_key_violations_in_rows(rows),
+        "violations_foreign_key": checks.foreign_key_violations_in_rows(rows),
+    }
+    if "too_long" in rows.columns:
+        too_long = rows.select("file_id", "id", F.explode("too_long").alias("v"))
+        found["violations_column_length"] = too_long.select("file_id", "id", "v.*")
     return found
 
 
@@ -73,7 +80,11 @@ def build_star(
     if run_id is None:
         run_id = store.begin_run(JOB)
 
-    found = check_staging(staging, table_columns)
+    if ROWS_TABLE not in done:
+        lengths = {} if table_columns is None else {"too_long": checks.length_violations(staging.columns, table_columns)}
+        store.write(ROWS_TABLE, star_rows(staging, wide_keys, **lengths), run_id=run_id, job=JOB)
+    rows = store.read(ROWS_TABLE)
+    found = check_rows(rows)
     pending = {name: df for name, df in found.items() if name not in done}
     store.write_all(pending, parallelism=len(pending) or 1, run_id=run_id, job=JOB)
     for name in found:
@@ -83,7 +94,7 @@ def build_star(
             if on_violation == "fail":
                 raise StarViolations(f"{name}: {count} violations; see that table in {store.root}")
 
-    frames = build_star_frames(staging, wide_keys=wide_keys)
+    frames = star_from_rows(rows)
     for wave in STAR_WRITE_WAVES:
         pending = [name for name in wave if name not in done]
         store.write_all({name: frames[name] for name in pending}, run_id=run_id, job=JOB)

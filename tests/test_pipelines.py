@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.operators.staging import staging_from_records
@@ -73,6 +74,20 @@ def test_resume_skips_tables_of_the_stopped_run(spark, scratch, small):
     assert star["dim_customer"].count() == star["dim_customer"].select("customer_id").distinct().count()
 
 
+def test_a_resumed_build_does_not_read_the_staging_rows_again(spark, scratch, small):
+    class Stop(Exception):
+        pass
+
+    def stop(_name):
+        raise Stop
+
+    with pytest.raises(Stop):
+        star_load.build_star(small["staging"], TableStore(spark, scratch), small["table_columns"], on_written=stop)
+    unreadable = small["staging"].withColumn("id", F.raise_error(F.lit("made-up failure for the test")).cast("string"))
+    star = star_load.build_star(unreadable, TableStore(spark, scratch), small["table_columns"], resume=True)
+    assert star["fact_sales"].count() == small["staging"].count()
+
+
 def test_declare_tables_leaves_existing_rows(spark, scratch, small):
     store = TableStore(spark, scratch)
     store.write("report_time", spark.createDataFrame([(2021, 1, 1.0, 1.0, 1)], 

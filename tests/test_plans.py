@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starloom import jobs
+from starloom.operators import marts
+from starloom.sources.tables import read_star
 from tests.plans import plan_text
 
 ALL_BATCH_JOBS = [
@@ -60,14 +62,8 @@ def test_approximate_count_reduces_the_fact_before_the_join(spark, sf0001):
     assert "HashAggregate" in plan[join_at:]
 
 
-def test_rollups_give_the_same_reports_with_one_fact_scan(spark, sf0001):
-    from starloom.operators import marts
-    from starloom.operators.audit import tables_match
-    from starloom.sources.tables import read_star
-
+def test_reports_read_only_their_columns_of_the_fact(spark, sf0001):
     star = read_star(spark, sf0001)
-    rollups = marts.sales_rollups(star["star_sale"])
-    scans = [l for l in plan_text(rollups, "simple").splitlines() if "FileScan parquet" in l]
-    assert len(scans) == 1
-    via = marts.reports_from_rollups(rollups.checkpoint(), star)
-    assert all(r["rows_as_clean"] for r in tables_match(via, marts.all_reports(star)).collect())
+    for name, report in marts.all_reports(star).items():
+        scans = [line for line in plan_text(report, "simple").splitlines() if "FileScan parquet" in line and "sale_id" in line]
+        assert not scans, name
