@@ -12,7 +12,7 @@ from starloom.session import shared_dir
 # Rows and bytes of one Arrow batch handed to Python. Documents may be long,
 # so a batch is bounded in bytes too.
 BATCH_ROWS = 2_000
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 # Ids that may be broadcast: 8 bytes each, so at most about 16 MB. Larger sets
 # are joined by a shuffle.
