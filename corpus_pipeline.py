@@ -8,7 +8,7 @@ starts from a stored table and never repeats the work before it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm import byte_bpe, decontamination, exact_dedup, ngram_join, toxicity
@@ -22,8 +22,20 @@ ROW = "stage_row"
 
 
 def _numbered(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents with a unique number per row, stored so that it stays, and their texts by that number."""
-    rows = materialise(documents.withColumn(ROW, F.monotonically_increasing_id()))
+    """The documents with a unique number per row, and their texts by that number.
+
+    A row is numbered by its file and its place there, so the number stays the
+    same whenever the table is read and no text is written for it. Documents
+    that come from no table are stored first.
+    """
+    if not documents.inputFiles():
+        documents = materialise(documents)
+    place = documents.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    # One row per file of the table.
+    number = (F.row_number().over(Window.orderBy("_file")) - 1).cast("long")
+    files = materialise(place.select("_file").distinct().withColumn("_number", number))
+    row = F.shiftleft("_number", 40) + F.col("_index")
+    rows = place.join(files, "_file").withColumn(ROW, row).drop("_file", "_index", "_number")
     return rows, rows.select(F.col(ROW).alias("doc_id"), "text")
 
 
