@@ -14,10 +14,11 @@ join treats nodes by size:
 The boundary is the largest size whose subsets cost less than its postings.
 
 Only the components are asked for, so a list needs no pair within one
-component. While the lists hold many more pairs than entries, every member is
-compared with a few pivots per list only, and members that turn out linked count
-as one from then on. A group of near copies thus costs a few comparisons per
-member and not per pair.
+component. Passages that the same texts share give many lists of the same nodes,
+which are merged into one. While the lists hold many more pairs than entries,
+every member is compared with a few pivots per list only, and members that turn
+out linked count as one from then on. A group of near copies thus costs a few
+comparisons per member and not per pair.
 
 Every set carries a signature: the parity of its number of shingles in each of
 256 classes. Signatures differ in no more bits than the sets differ in shingles,
@@ -210,13 +211,26 @@ def _light_links(keys: DataFrame) -> DataFrame:
     return keys.join(pivots, "key").where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
+def _merged_lists(entries: DataFrame) -> DataFrame:
+    """``entries`` with one list for all lists of the same nodes, and their number as ``weight``.
+
+    Lists are the same if four sums of 32-bit hashes of their nodes are, 128 bits in all.
+    """
+    hashes = [F.xxhash64("node"), F.xxhash64("node", F.lit(1))]
+    halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(2**32 - 1))]
+    members = [f"members{i}" for i in range(len(halves))]
+    lists = entries.groupBy("key").agg(*(F.sum(h).alias(m) for h, m in zip(halves, members, strict=True)))
+    merged = lists.groupBy(*members).agg(F.min("key").alias("key"), F.count("*").alias("weight")).drop(*members)
+    return entries.join(merged, "key")
+
+
 def _shared_entries(postings: DataFrame) -> DataFrame:
-    """Entries of lists with several nodes, of nodes that share enough of their lists."""
+    """Entries of merged lists with several nodes, of nodes that share enough of their lists."""
     lists = postings.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    entries = materialise(postings.join(lists, "key").distinct())
+    entries = materialise(_merged_lists(materialise(postings.join(lists, "key").distinct())))
     smallest_partner = F.ceil(F.col("size") * TOP / BOTTOM)
     enough = F.greatest(F.lit(1), F.floor(smallest_partner / 20))
-    busy = entries.groupBy("node", "size").agg(F.count("*").alias("n")).where(F.col("n") >= enough).select("node")
+    busy = entries.groupBy("node", "size").agg(F.sum("weight").alias("n")).where(F.col("n") >= enough).select("node")
     return materialise(entries.join(busy, "node", "left_semi"))
 
 
@@ -255,7 +269,7 @@ def _join_heavy(entries: DataFrame, sets: DataFrame, found: DataFrame) -> DataFr
     other = current.select("key", F.col("node").alias("b"), F.col("component").alias("other"), *others)
     smaller = F.ceil(F.least("size", "other_size") * 1.0)
     pairs = current.withColumnRenamed("node", "a").join(other, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link())
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(smaller).alias("smaller")).where(
+    pairs = pairs.groupBy("a", "b").agg(F.sum("weight").alias("n"), F.first(smaller).alias("smaller")).where(
         F.col("n") >= F.greatest(F.lit(1), F.floor(F.col("smaller") / 20))).select("a", "b")
     return stars(found.toDF("a", "b").union(_linked(pairs, sets)))
 
