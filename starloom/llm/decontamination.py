@@ -41,8 +41,14 @@ BLOCK_PASSAGES = 20_000
 STRETCH = 4
 REPETITIONS = 3
 SAMPLED = 4
-
-_WORDS = re.compile(r"\w+")
+# Share of passages at the largest distance that the repetitions must find, and
+# the made-up passages on which it is measured. Short passages need more repetitions.
+TARGET_RECALL = 0.95
+TRIALS = 200
+
+# Thai to Khmer, kana and Han are written without spaces: every character counts as a word.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+_WORDS = re.compile(rf"[^\W{_UNSPACED}]+|(?=\w)[{_UNSPACED}]")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,17 +90,14 @@ class PassageIndex:
             for row, n in zip(padded, members, strict=True):
                 row[:] = self._passages[n][:shortest]
             repetitions = []
-            for offset in range(0, shortest - STRETCH + 1, STRETCH // 2):
-                for _ in range(REPETITIONS):
-                    salts = rng.integers(1, 2**63, 2 * STRETCH, dtype=np.uint64) | np.uint64(1)
-                    sampled = np.concatenate([[0], np.sort(rng.choice(np.arange(1, 2 * STRETCH), SAMPLED - 1, replace=False))])
-                    _, keys = self._walk(padded[:, offset : offset + 2 * STRETCH], salts, sampled, None)
-                    opens = np.zeros(len(self._vocabulary) + 1, bool)
-                    opens[padded[:, offset]] = True
-                    by_key = defaultdict(list)
-                    for n, key in zip(members, keys[-1].tolist(), strict=True):
-                        by_key[key].append(n)
-                    repetitions.append((offset, salts, sampled, opens, [np.unique(k) for k in keys], dict(by_key)))
+            for offset, salts, sampled in self._samples(shortest, rng):
+                _, keys = self._walk(padded[:, offset : offset + 2 * STRETCH], salts, sampled, None)
+                opens = np.zeros(len(self._vocabulary) + 1, bool)
+                opens[padded[:, offset]] = True
+                by_key = defaultdict(list)
+                for n, key in zip(members, keys[-1].tolist(), strict=True):
+                    by_key[key].append(n)
+                repetitions.append((offset, salts, sampled, opens, [np.unique(k) for k in keys], dict(by_key)))
             telling = np.zeros(len(self._vocabulary) + 1, bool)
             telling[padded[rare[padded]]] = True
             # Every edit takes away one telling word at most.
@@ -104,6 +107,45 @@ class PassageIndex:
                 needed = shortest - int(EDIT_SHARE * shortest)
             self._classes.append((shortest, members, telling, needed, repetitions))
 
+    @classmethod
+    def _samples(cls, size: int, rng: np.random.Generator) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Offset, walk and sampled steps of as many repetitions as passages of ``size`` words need."""
+
+        def sample(offset: int) -> tuple[int, np.ndarray, np.ndarray]:
+            salts = rng.integers(1, 2**63, 2 * STRETCH, dtype=np.uint64) | np.uint64(1)
+            steps = np.sort(rng.choice(np.arange(1, 2 * STRETCH), SAMPLED - 1, replace=False))
+            return offset, salts, np.concatenate([[0], steps])
+
+        samples = [sample(offset) for offset in range(0, size - STRETCH + 1, STRETCH // 2) for _ in range(REPETITIONS)]
+        passages, windows = cls._edited(size)
+        missed = np.ones(TRIALS, bool)
+        tried = 0
+        while True:
+            for offset, salts, sampled in samples[tried:]:
+                key = cls._walk(passages[:, offset : offset + 2 * STRETCH], salts, sampled, None)[1][-1]
+                met = cls._walk(windows[:, offset : offset + 2 * STRETCH], salts, sampled, None)[1][-1]
+                missed &= (met.reshape(TRIALS, -1) != key[:, None]).all(axis=1)
+            if missed.mean() <= 1 - TARGET_RECALL:
+                return samples
+            tried = len(samples)
+            samples += [sample(offset) for offset in range(size - 1)]
+
+    @staticmethod
+    def _edited(size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Made-up passages, and the windows around copies at the largest distance."""
+        rng = np.random.default_rng(size)
+        edits = int(EDIT_SHARE * size)
+        passages = rng.integers(1, 2**40, (TRIALS, size))
+        windows = []
+        for passage in passages:
+            words = passage.tolist()
+            for _ in range(edits):
+                at, kind = int(rng.integers(len(words))), int(rng.integers(3))
+                words[at : at + (kind != 0)] = [] if kind == 1 else [int(rng.integers(1, 2**40))]
+            around = np.concatenate([rng.integers(1, 2**40, edits), words, rng.integers(1, 2**40, size + 2 * STRETCH)])
+            windows += [around[start : start + size + 2 * STRETCH] for start in range(2 * edits + 1)]
+        return passages, np.array(windows)
+
     @staticmethod
     def _walk(rows: np.ndarray, salts: np.ndarray, sampled: np.ndarray, fitting: list[np.ndarray] | None):
         """Walk over ``rows``; returns the rows left and their keys after each sample."""

@@ -24,6 +24,8 @@ from starloom.llm.storage import bound_batches
 # Labelled documents that the network is trained on, about, and the windows taken of each.
 TRAINING_DOCUMENTS = 4_000
 TRAINING_WINDOWS = 3
+# Characters of a training document that are used.
+PIECE = 2_000
 WINDOW = 192
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -31,11 +33,16 @@ UNDETERMINED = "und"
 # Windows evaluated together.
 _CALL = 512
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and numerals such as ½ that are no digits.
+_LETTER_LIKE = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _SPACES = re.compile(rb"  +")
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER_LIKE.finditer(text))
+
+
 def windows(text: str) -> np.ndarray:
     """The text's bytes in rows of ``WINDOW``; the last row is filled up with spaces."""
     data = _SPACES.sub(b" ", text.lower().encode().translate(_LETTERS_ONLY))
@@ -110,7 +117,7 @@ class ByteNetwork:
     def identify(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language of each text and its probability."""
         found = [(UNDETERMINED, 0.0)] * len(texts)
-        lettered = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        lettered = [i for i, t in enumerate(texts) if t and has_letter(t)] if self.languages else []
         if lettered:
             cut = [windows(texts[i]) for i in lettered]
             counts = np.array([len(c) for c in cut])
@@ -141,9 +148,9 @@ def learn(documents: DataFrame) -> ByteNetwork:
     """A network from a bounded sample of the documents of every language, outside the held-out fold."""
     known = documents.select("doc_id", "text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    # The sample keeps a bounded piece from the middle of each text.
-    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - 1000)
-    rows = bounded_sample_by(known, TRAINING_DOCUMENTS, "lang").select(F.substring("text", middle, F.lit(2000)).alias("text"), "lang").toArrow()
+    # The sample keeps a bounded piece of each text, from a place that a hash of the text chooses.
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - PIECE + 1)).cast("int") + 1
+    rows = bounded_sample_by(known, TRAINING_DOCUMENTS, "lang").select(F.substring("text", place, F.lit(PIECE)).alias("text"), "lang").toArrow()
     return fit(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 

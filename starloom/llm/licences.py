@@ -73,9 +73,12 @@ CONFIRMED = 0.6
 WRAPPED_WORDS = 40
 
 _WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-_SHORT = re.compile(
-    r"\W*(?:(?:©|\([cC]\)|[Cc]opyright|COPYRIGHT|[Ll]icen[cs]e:)(?:.*\W)?)?(?:[Tt]he )?(?:"
-    + "|".join(f"({name})" for name in NAMES.values()) + r")(?: [Ll]icen[cs]e)?\W*")
+_NAME = r"(?:[Tt]he )?(?:" + "|".join(f"({name})" for name in NAMES.values()) + r")(?: [Ll]icen[cs]e)?"
+_NAMED, _NAMED_LAST = re.compile(_NAME), re.compile(rf"(?:.*\W)?{_NAME}", re.DOTALL)
+_OWNED = re.compile(r"\W*?(?:©|\([cC]\)|[Cc]opyright|COPYRIGHT|[Ll]icen[cs]e:)")
+_WORD_CHARACTER = re.compile(r"\w")
+# Characters at the end of a copyright line that are searched for a name.
+NAME_REACH = 120
 # Short words that tell a licence in a longer line.
 _TELLING = {"gpl", "lgpl", "agpl", "cc by", "cc by-sa", "cc by-nc", "gnu gpl", "gnu lgpl"}
 _FILLER = ["2019", "2024", "contributors", "project", "authors", "file", "text", "work", "the", "please", "note"]
@@ -85,6 +88,18 @@ def _words(paragraph: str) -> list[str]:
     return _WORDS.findall(paragraph.lower())
 
 
+def _short_notice(paragraph: str) -> str | None:
+    """The family whose name is the whole paragraph, or ends a copyright line; in linear time."""
+    first = _WORD_CHARACTER.search(paragraph)
+    if not first:
+        return None
+    end = len(paragraph) - _WORD_CHARACTER.search(paragraph[::-1]).start()
+    named = _NAMED.fullmatch(paragraph, first.start(), end)
+    if not named and _OWNED.match(paragraph):
+        named = _NAMED_LAST.fullmatch(paragraph, max(first.start(), end - NAME_REACH), end)
+    return list(NAMES)[named.lastindex - 1] if named else None
+
+
 def _grams(words: list[str]) -> set[str]:
     return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:], strict=False))}
 
@@ -139,8 +154,8 @@ class LicenceModel:
 
         A licence name that makes up the notice is certain.
         """
-        if short := _SHORT.fullmatch(paragraph):
-            return list(NAMES)[short.lastindex - 1], 1.0, 1.0
+        if short := _short_notice(paragraph):
+            return short, 1.0, 1.0
         words = _words(paragraph)
         present = set(words)
         if self._cues.isdisjoint(present) and _TELLING.isdisjoint(_grams(words)):

@@ -23,11 +23,11 @@ def _threshold(size: int, total: int) -> int:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """About ``size`` rows at most, chosen by a hash of ``doc_id`` and so repeatable."""
+    """About ``size`` rows at most, chosen by a hash of the whole row and so repeatable."""
     total = rows.count()
     if total <= size:
         return rows
-    return rows.where(F.xxhash64("doc_id", F.lit("sample")) <= _threshold(size, total))
+    return rows.where(F.xxhash64(*rows.columns, F.lit("sample")) <= _threshold(size, total))
 
 
 def bounded_sample_by(rows: DataFrame, size: int, group: str) -> DataFrame:
@@ -45,4 +45,4 @@ def bounded_sample_by(rows: DataFrame, size: int, group: str) -> DataFrame:
         left -= share
         thresholds.append((value, _threshold(share, total)))
     known = rows.sparkSession.createDataFrame(thresholds, f"{group} {rows.schema[group].dataType.simpleString()}, threshold long")
-    return rows.join(F.broadcast(known), group).where(F.xxhash64("doc_id", F.lit("sample")) <= F.col("threshold")).drop("threshold")
+    return rows.join(F.broadcast(known), group).where(F.xxhash64(*rows.columns, F.lit("sample")) <= F.col("threshold")).drop("threshold")

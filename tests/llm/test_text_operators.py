@@ -211,6 +211,26 @@ def test_edited_passages_are_found(spark):
     assert sum(r["doc_id"] == r["item_id"] for r in found) >= 57
 
 
+@pytest.mark.parametrize("size", [5, 6, 7, 8, 12, 20])
+def test_nine_in_ten_edited_passages_of_any_length_are_found(size):
+    rng = random.Random(size)
+    passages = [[f"w{rng.randrange(10**6)}" for _ in range(size)] for _ in range(200)]
+    index = decontamination.PassageIndex(list(range(200)), [" ".join(p) for p in passages])
+    texts = []
+    for passage in passages:
+        words = list(passage)
+        for _ in range(size // 5):
+            at, kind = rng.randrange(len(words)), rng.randrange(3)
+            words[at : at + (kind != 0)] = [] if kind == 1 else ["other"]
+        texts.append(" ".join(["before", "it", *words, "after", "it"]))
+    assert len({item for text, item, _, _ in index.search(texts) if text == item}) >= 180
+
+
+def test_passages_without_spaces_are_found():
+    index = decontamination.PassageIndex([1], ["今天天气很好我们去公园"])
+    assert index.search(["他说今天天气很好我们去公园吧", "明天下雨"]) == [(0, 1, 0, 11)]
+
+
 def test_toxic_texts_are_learnt_from_labels():
     rng = random.Random(4)
     texts = [sentence(rng, 40) + (f" grumbl{rng.choice(WORDS)}" * 2 if i % 8 == 0 else "") for i in range(1200)]
@@ -255,6 +275,22 @@ def test_short_licence_notices_are_found():
     assert {text: model.classify(text)[0] for text in notices} == notices
 
 
+def test_long_runs_of_signs_are_no_notice():
+    assert licences._short_notice("©" * 100_000 + " x") is None
+    assert licences._short_notice("©" * 100_000 + " MIT") == "mit"
+
+
+def test_numerals_are_no_letters():
+    assert not language_id.has_letter("½ ² Ⅷ 12")
+    assert language_id.has_letter("½ é")
+
+
+def test_rows_without_ids_are_sampled(spark):
+    rows = spark.range(20_000).selectExpr("cast(NULL AS long) AS doc_id", "concat('text ', id) AS text", "'en' AS lang")
+    assert 800 < samples.bounded_sample(rows, 1_000).count() < 1_200
+    assert 800 < samples.bounded_sample_by(rows, 1_000, "lang").count() < 1_200
+
+
 def test_samples_keep_their_size_on_large_tables(spark):
     rows = spark.range(400_000_000).withColumnRenamed("id", "doc_id")
     assert 200 < samples.bounded_sample(rows, 300).count() < 400
