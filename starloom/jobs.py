@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import audit, checks, marts, persons, questions
+from starloom.operators import audit, baskets, checks, cube, marts, persons, questions
 from starloom.operators import star as star_ops
 from starloom.operators.profile import profile
 from starloom.operators.staging import EXPORT_COLUMNS, staging_from_records
@@ -191,6 +191,18 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return persons.segments(t["star_sale"], t["star_customer"])
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names that the same persons buy, with confidence and lift."""
+    t = _star(spark, tables_dir, "star_sale", "star_customer", "star_product")
+    return baskets.bought_together(t["star_sale"], t["star_customer"], t["star_product"])
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, sales and buyers for every combination of year, category and countries."""
+    t = _star(spark, tables_dir, "star_sale", "star_customer", "star_product", "star_store")
+    return cube.sales_cube(t["star_sale"], t["star_customer"], t["star_product"], t["star_store"])
+
+
 def purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers come back, by month of first purchase and months since."""
     t = _star(spark, tables_dir, "star_sale", "star_customer")

@@ -13,41 +13,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import email_key
+from starloom.operators.entities import entity_ids, settled
 from starloom.sources.tables import stored
 
 SCORES = 5
 
 
-def _keyed(customers: DataFrame) -> DataFrame:
-    """Customer rows with ``_email`` and ``_alone``, the id of a customer without one."""
-    rows = customers.withColumn("_email", email_key("email"))
-    return rows.withColumn("_alone", F.when(F.col("_email").isNull(), F.col("customer_id")))
-
-
 def master_records(customers: DataFrame) -> DataFrame:
     """One row per person, every column with the latest value that is known.
 
     ``person_id`` is the smallest of the person's ids and ``id_count`` their
-    number. Each other column takes its value from the row with the greatest id
-    among those where it is not NULL, so columns can come from different rows.
+    number; ``entities.settled`` says where the other columns come from.
     """
-    others = [c for c in customers.columns if c not in ("customer_id", "email")]
-    latest = [
-        F.max(F.when(F.col(c).isNotNull(), F.struct("customer_id", F.col(c).alias("value"))))["value"].alias(c) for c in others
-    ]
-    persons = _keyed(customers).groupBy("_email", "_alone").agg(
-        F.min("customer_id").alias("person_id"), F.count(F.lit(1)).alias("id_count"), *latest)
-    columns = [F.col("_email").alias("email") if c == "email" else F.col(c) for c in customers.columns if c != "customer_id"]
-    return persons.select("person_id", "id_count", *columns)
-
-
-def person_ids(customers: DataFrame) -> DataFrame:
-    """``customer_id`` and ``person_id`` of every customer row."""
-    ids = _keyed(customers.select("customer_id", "email"))
-    shared = ids.where(F.col("_alone").isNull())
-    # Only emails with several ids need a look-up; they are few next to all ids.
-    persons = stored(shared.groupBy("_email").agg(F.min("customer_id").alias("person_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    return ids.join(persons, "_email", "left").select("customer_id", F.coalesce("person_id", "customer_id").alias("person_id"))
+    emails = customers.withColumn("email", email_key("email"))
+    return settled(emails, "customer_id", F.col("email")).withColumnRenamed("entity_id", "person_id")
+
+
+def person_ids(customers: DataFrame, *kept: str) -> DataFrame:
+    """``customer_id`` and ``person_id`` of every customer row, and its columns ``kept``."""
+    return entity_ids(customers, "customer_id", email_key("email"), *kept).withColumnRenamed("entity_id", "person_id")
 
 
 def _at_or_below(rows: DataFrame, column: str) -> DataFrame:
