@@ -15,7 +15,7 @@ from starloom.operators import star as star_ops
 from starloom.operators.profile import profile
 from starloom.operators.staging import EXPORT_COLUMNS, staging_from_records
 from starloom.plans import customer_master as master_load
-from starloom.plans import declare, marts_load, record_export, star_load
+from starloom.plans import consolidation, declare, marts_load, record_export, star_load
 from starloom.sources.catalog import Catalog
 from starloom.sources.store import job_store
 from starloom.sources.tables import read_star, read_table
@@ -346,6 +346,11 @@ def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master_load.write_customer_master(read_table(spark, tables_dir, "star_customer"), job_store(spark, "customer_master"))
 
 
+def star_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the star with one row per customer, seller, product, store and supplier; return the fact."""
+    return consolidation.consolidate_star(read_star(spark, tables_dir), job_store(spark, "star_consolidation"))
+
+
 def report_record_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the six reports as keyed field-value records; return them."""
     return record_export.export_records(marts.all_reports(read_star(spark, tables_dir)), job_store(spark, "report_record_export"))

@@ -37,6 +37,12 @@ def append_staging(spark: SparkSession, landing: str, store: TableStore) -> Data
     return store.read(STAGING_TABLE)
 
 
+def compact_staging(store: TableStore) -> DataFrame:
+    """Merge the small files that deliveries left in the staging table; return its unchanged rows."""
+    store.compact(STAGING_TABLE)
+    return store.read(STAGING_TABLE)
+
+
 def csv_to_marts(
     spark: SparkSession, landing: str, store: TableStore, table_columns: DataFrame
 ) -> DataFrame:

@@ -19,6 +19,7 @@ _SAME_AS = {
     "build_star": "fact_sales",
     "star_incremental_load": "fact_sales",
     "load_staging": "staging_rows",
+    "staging_compaction": "staging_rows",
     "staging_file_stream": "staging_rows",
     "report_time_stream": "monthly_sales_from_records",
     "build_star_resume": "star_table_counts",

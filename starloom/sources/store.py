@@ -17,7 +17,8 @@ makes its newest batch current; the rows of other files are not rewritten.
 
 A table can also grow: ``append`` adds a folder of rows to the current snapshot
 and rewrites nothing, and ``write_changes`` adds a folder of new, changed and
-removed rows that readers merge by key (``read_keyed``).
+removed rows that readers merge by key (``read_keyed``). ``compact`` merges the
+small files that many appends leave.
 
 Every ``LOG_CHECKPOINT`` commits the log is written once more as one file with
 the names of the log files it covers. A reader opens the newest of these
@@ -59,6 +60,8 @@ BATCH_COLUMN = "load_batch"
 
 # Commits after which the log is summed up in one file.
 LOG_CHECKPOINT = 20
+# Rows are gathered in files of about this size when small files are merged.
+FILE_BYTES = 256 * 1024 * 1024
 # Folders of changes after which a table is written anew without them.
 CHANGES_KEPT = 10
 
@@ -215,9 +218,19 @@ class TableStore:
     def locations(self, table: str) -> list[str]:
         """The folders of the table's current rows: its latest snapshot and what was appended since."""
         found: list[str] = []
+        merged: dict[str, set[str]] = {}
         for e in self._entries():
-            if e["table_name"] == table and e["event"] in ("table", "append"):
-                found = [*found, e["location"]] if e["event"] == "append" else [e["location"]]
+            if e["table_name"] != table:
+                continue
+            if e["event"] == "table":
+                found = [e["location"]]
+            elif e["event"] == "append":
+                found.append(e["location"])
+            elif e["event"] == "merged":
+                merged.setdefault(e["run_id"], set()).add(e["location"])
+            elif e["event"] == "compacted" and merged[e["run_id"]] <= set(found):
+                # Otherwise the table was replaced or compacted by someone else meanwhile.
+                found = [e["location"], *(f for f in found if f not in merged[e["run_id"]])]
         return found
 
     def exists(self, table: str) -> bool:
@@ -237,6 +250,43 @@ class TableStore:
         self._append_log(event="append", table_name=table, location=location)
         return location
 
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> bool:
+        """Merge the table's small files into files of up to ``file_bytes``; return whether there were any.
+
+        Folders of large files stay as they are, so the work follows what was appended
+        since the last time. The rows become current in one commit that names the
+        folders it replaces: rows appended meanwhile stay, a stopped compaction changes
+        nothing, and whoever reads the old folders still finds them. The log is summed
+        up too, so a reader opens few files after any number of appends.
+        """
+        session = self.spark.newSession()
+        # A task reads small files up to this size together and writes them as one, without a shuffle.
+        session.conf.set("spark.sql.files.maxPartitionBytes", str(file_bytes))
+        session.conf.set("spark.sql.files.openCostInBytes", "0")
+        session.conf.set("spark.sql.files.minPartitionNum", "1")
+        small = self._small_folders(table, file_bytes)
+        if small:
+            run_id = uuid.uuid4().hex
+            location = self._write_snapshot(table, session.read.parquet(*small), None)
+            self._append_log_rows([
+                *({"event": "merged", "run_id": run_id, "table_name": table, "location": f} for f in small),
+                {"event": "compacted", "run_id": run_id, "table_name": table, "location": location}])
+        self._checkpoint_log()
+        return bool(small)
+
+    def _small_folders(self, table: str, file_bytes: int) -> list[str]:
+        """The folders of small files, if together these would fill fewer files."""
+        folders = self.locations(table)
+        # The files' names and lengths only; nothing is read of what they hold.
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folders)
+        folder = F.element_at(F.split("path", "/"), -2)
+        held = files.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        small = {r["folder"]: r for r in held.where(F.col("bytes") < F.col("files") * F.lit(file_bytes / 2)).collect()}
+        needed = max(1, -(-sum(r["bytes"] for r in small.values()) // file_bytes))
+        if sum(r["files"] for r in small.values()) <= needed:
+            return []
+        return [f for f in folders if f.rpartition("/")[2] in small]
+
     def write_changes(self, changes: dict[str, DataFrame], parallelism: int = 4) -> None:
         """Add new, changed and removed rows to several tables, in one commit.
 

@@ -21,7 +21,7 @@ STATED = [
     "store_variant_report", "landing_file_audit", "star_reference_check", "row_count_audit",
     "revenue_reconciliation", "mart_not_null_check", "report_sellers", "customer_variant_report",
     "star_key_check", "supplier_variant_report", "customer_master", "customer_segments", "purchase_cohorts",
-    "staging_profile", "report_record_export", "seasonality_index", "products_bought_together", "sales_cube",
+    "staging_profile", "report_record_export", "seasonality_index", "products_bought_together", "sales_cube", "star_consolidation",
 ]
 
 

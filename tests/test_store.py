@@ -106,3 +106,63 @@ def test_a_reader_opens_few_log_files_after_many_commits(spark, scratch, monkeyp
     again = TableStore(spark, scratch)
     assert again.read("t").count() == 8 and again.read("other").count() == 2 and again.open_run("early")
     assert len(again.files_to_open()) <= 4
+
+
+def _files(store, table):
+    return store.read(table).inputFiles()
+
+
+def test_compaction_merges_small_files_and_keeps_every_row(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.createDataFrame([(1, " a "), (1, " a "), (2, None)], "n int, v string")
+    for _ in range(12):
+        store.append("t", rows.repartition(2))
+    before = store.read("t")
+    assert store.compact("t") and len(_files(store, "t")) == 1
+    assert sorted(map(str, store.read("t").collect())) == sorted(map(str, before.collect()))
+    # The reader from before still has all rows; a new one opens one data file and one log file.
+    assert before.count() == 36 and len(TableStore(spark, scratch).files_to_open()) == 1
+    assert not store.compact("t")
+    store.append("t", rows)
+    assert TableStore(spark, scratch).read("t").count() == 39
+    assert store.compact("t") and store.read("t").count() == 39
+
+
+def test_large_files_are_left_alone(spark, scratch):
+    store = TableStore(spark, scratch)
+    large = store.write("t", spark.range(20_000).coalesce(1))
+    for _ in range(3):
+        store.append("t", spark.range(10).coalesce(1))
+    assert store.compact("t", file_bytes=50_000)
+    assert large in store.locations("t") and len(store.locations("t")) == 2 and store.read("t").count() == 20_030
+
+
+def test_rows_written_during_a_compaction_are_kept(spark, scratch):
+    store, other = TableStore(spark, scratch), TableStore(spark, scratch)
+    for _ in range(3):
+        store.append("t", spark.range(2))
+    # ``store`` knows nothing of what ``other`` commits from here on.
+    other.append("t", spark.range(5))
+    store.compact("t")
+    assert TableStore(spark, scratch).read("t").count() == 11
+    store.append("t", spark.range(1))
+    TableStore(spark, scratch).write("t", spark.range(7))
+    store.compact("t")
+    assert TableStore(spark, scratch).read("t").count() == 7
+
+
+def test_a_stopped_compaction_changes_nothing(spark, scratch, monkeypatch):
+    import pytest
+
+    store = TableStore(spark, scratch)
+    for _ in range(3):
+        store.append("t", spark.range(2))
+
+    def stop(rows):
+        raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(store, "_append_log_rows", stop)
+    with pytest.raises(RuntimeError):
+        store.compact("t")
+    again = TableStore(spark, scratch)
+    assert again.read("t").count() == 6 and again.compact("t") and again.read("t").count() == 6
