@@ -35,7 +35,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import stars
@@ -54,6 +54,8 @@ ORDERED_LAST = 262_144
 COMPARISON = 16
 # Pairs per list entry up to which lists are scanned in full.
 PAIRS_PER_ENTRY = 8
+# Roles of a posting: its shingle is not among the frequent ones, or it is.
+RARE, OFTEN = 0, -1
 # Pivots of a list in one round. Rounds cost several jobs each, so there are few.
 PIVOTS = 4
 PIVOT_ROUNDS = 2
@@ -149,7 +151,9 @@ def _post(last: np.ndarray, ranks: np.ndarray, boundary: int):
                 at = np.minimum(np.searchsorted(last, shingles), len(last) - 1)
                 rank = np.where(last[at] == shingles, ranks[at], 0)
             order = np.lexsort((shingles, rank))[: _posted(size)]
-            yield shingles[order].view(np.int64), 0
+            often = rank[order] > 0
+            yield shingles[order[~often]].view(np.int64), RARE
+            yield shingles[order[often]].view(np.int64), OFTEN
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,10 +228,23 @@ def _merged_lists(entries: DataFrame) -> DataFrame:
     return entries.join(merged, "key")
 
 
+def _lists(postings: DataFrame) -> DataFrame:
+    """The postings, without repetitions, of lists with several nodes."""
+    entry = ["key", "node", "size"]
+    # Nearly all shingles are rare and in one text only. Their short lists are gathered in one
+    # shuffle. Lists of frequent shingles can be long: they are reduced in every task first, and
+    # a join can split them.
+    by_key = Window.partitionBy("key")
+    rare = postings.where(F.col("role") == RARE).select(
+        *entry, F.min("node").over(by_key).alias("low"), F.max("node").over(by_key).alias("high")).where("low < high").select(*entry)
+    often = postings.where(F.col("role") == OFTEN).select(*entry).distinct()
+    lists = often.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
+    return rare.distinct().union(often.join(lists, "key").select(*entry))
+
+
 def _shared_entries(postings: DataFrame) -> DataFrame:
     """Entries of merged lists with several nodes, of nodes that share enough of their lists."""
-    lists = postings.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    entries = materialise(_merged_lists(materialise(postings.join(lists, "key").distinct())))
+    entries = materialise(_merged_lists(materialise(_lists(postings))))
     smallest_partner = F.ceil(F.col("size") * TOP / BOTTOM)
     enough = F.greatest(F.lit(1), F.floor(smallest_partner / 20))
     busy = entries.groupBy("node", "size").agg(F.sum("weight").alias("n")).where(F.col("n") >= enough).select("node")
@@ -295,7 +312,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keys = materialise(texts.mapInArrow(
         _post(last[order], frequent["n"].to_numpy()[order], boundary), "key long, node long, size int, role byte"))
     light = stars(_light_links(keys.where("role > 0")))
-    entries = _shared_entries(keys.where("role = 0").select("key", "node", "size"))
+    entries = _shared_entries(keys.where("role <= 0"))
     # One document stands for each set that must be compared.
     members = described.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = only_ids(rows, materialise(members.select("doc_id"))).select("text")
