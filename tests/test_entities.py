@@ -85,6 +85,24 @@ def test_the_cube_deals_sales_once_by_person(spark, sf001):
     assert above.count("Exchange hashpartitioning") == 1
 
 
+def test_the_cube_repeats_no_row_of_a_person(spark, sf001):
+    from starloom import jobs
+
+    plan = jobs.sales_cube(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert repeated and not any("person_id" in line for line in repeated)
+
+
+def test_the_cube_counts_a_person_once_per_group(spark):
+    star = _star(spark)
+    sales = [sale(n, customer, date=f"202{n % 3}-01-01") for n, customer in enumerate([1, 1, 1, 1, 2, 2, None])]
+    customers = spark.createDataFrame([_customer(1, None), _customer(2, None)], CUSTOMER_SCHEMA)
+    found = cube.sales_cube(spark.createDataFrame(sales, FACT_SCHEMA), customers, star["star_product"], star["star_store"])
+    buyers = {r["year"]: r["buyers"] for r in found.where("grouped_by = 'year'").collect()}
+    assert buyers == {2020: 1, 2021: 2, 2022: 2}
+    assert found.where("grouped_by = ''").first()["buyers"] == 2
+
+
 def test_a_cube_of_no_sales_is_empty(spark):
     star = _star(spark)
     none = star["star_sale"].limit(0)
