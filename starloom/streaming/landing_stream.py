@@ -93,8 +93,9 @@ def start_monthly_stream(
     totals = monthly_totals(sales.select("sale_date", "total_price"))
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        # One row per calendar month: a single sorted file, with no range sampling.
-        monthly = finish_monthly(batch).coalesce(1).sortWithinPartitions("year", "month")
+        # One row per calendar month: a single sorted file, with no range sampling. The rows
+        # are shuffled into it, so that no task holds the state of all partitions at once.
+        monthly = finish_monthly(batch).repartition(1).sortWithinPartitions("year", "month")
         store.write(MONTHLY_TABLE, monthly)
 
     writer = (

@@ -13,6 +13,7 @@ from starloom.operators.staging import EXPORT_COLUMNS
 from starloom.sources.landing import read_landing
 from starloom.sources.store import TableStore
 from starloom.streaming import landing_stream
+from tests.plans import plan_text
 
 HEADER = ",".join(EXPORT_COLUMNS)
 
@@ -63,6 +64,23 @@ def test_monthly_stream_equals_the_batch_report(spark, scratch):
     assert (2021, 1, 15.0, 5.0, 3) in streamed
 
 
+def test_the_state_of_the_monthly_stream_is_not_held_by_one_task(spark, scratch):
+    plans = []
+
+    class Store(TableStore):
+        def write(self, table, df, *args, **kwargs):
+            plans.append(plan_text(df))
+            return super().write(table, df, *args, **kwargs)
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _export(landing, *FILES[0])
+    store = Store(spark, os.path.join(scratch, "store"))
+    landing_stream.start_monthly_stream(spark, landing, store, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert plans and all("SinglePartition" in plan and "Coalesce" not in plan for plan in plans)
+    assert len(store.read("report_time").inputFiles()) == 1
+
+
 def test_a_backlog_is_read_in_bounded_batches(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
