@@ -21,9 +21,10 @@ out linked count as one from then on. A group of near copies thus costs a few
 comparisons per member and not per pair.
 
 Every set carries a signature: the parity of its number of shingles in each of
-256 classes. Signatures differ in no more bits than the sets differ in shingles,
+1,024 classes. Signatures differ in no more bits than the sets differ in shingles,
 so most pairs that are no link are ruled out while lists are joined, before any
-set is looked up.
+set is looked up. Sets of many shingles have a second signature with more classes,
+which is compared once per pair, before the sets themselves are.
 """
 
 from __future__ import annotations
@@ -59,8 +60,10 @@ RARE, OFTEN = 0, -1
 # Pivots of a list in one round. Rounds cost several jobs each, so there are few.
 PIVOTS = 4
 PIVOT_ROUNDS = 2
-# A set's signature: 256 parity bits in four numbers.
-SIGNATURE = ["bits0", "bits1", "bits2", "bits3"]
+# A set's signature: parity bits, 64 in a number.
+SIGNATURE = [f"bits{i}" for i in range(16)]
+# Sets from this size on fill their signature, and have a second one of so many bits.
+LONG, LONG_BITS = 1_024, 8_192
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -111,10 +114,13 @@ def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Shingles that repeat within a few million of them, with their counts."""
 
     def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= FREQUENT
-        return pa.RecordBatch.from_arrays(
-            [pa.array(shingles[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["shingle", "n"])
+        found = np.concatenate(sets)
+        sets.clear()
+        found.sort()
+        # Only what repeats often enough is copied and counted.
+        shingles = np.unique(found[FREQUENT - 1 :][found[FREQUENT - 1 :] == found[: len(found) - FREQUENT + 1]])
+        counts = np.searchsorted(found, shingles, side="right") - np.searchsorted(found, shingles)
+        return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(counts.astype(np.int64))], ["shingle", "n"])
 
     kept: list[np.ndarray] = []
     size = 0
@@ -124,7 +130,7 @@ def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             size += len(shingles)
         if size > COUNTED_SHINGLES:
             yield frequent(kept)
-            kept, size = [], 0
+            size = 0
     if kept:
         yield frequent(kept)
 
@@ -174,9 +180,9 @@ def _post(last: np.ndarray, ranks: np.ndarray, boundary: int):
     return post
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles in each of 256 classes, as four numbers."""
-    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256)
+def signature(shingles: np.ndarray, bits: int = 64 * len(SIGNATURE)) -> np.ndarray:
+    """The parity of the number of shingles in each of ``bits`` classes (a power of two), 64 in a number."""
+    counts = np.bincount((shingles >> np.uint64(65 - bits.bit_length())).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -185,26 +191,46 @@ def _set_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [s for s in shingle_sets(batch.column(0).to_pylist()) if len(s)]
         values = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
         bits = np.array([signature(s) for s in sets], np.int64).reshape(-1, len(SIGNATURE))
+        long = pa.array([signature(s, LONG_BITS) if len(s) >= LONG else None for s in sets], pa.list_(pa.int64()))
+        sizes = pa.array([len(s) for s in sets], pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([_node(s) for s in sets], pa.int64()), values, *map(pa.array, bits.T.copy())], ["node", "shingles", *SIGNATURE])
+            [pa.array([_node(s) for s in sets], pa.int64()), sizes, values, long, *map(pa.array, bits.T.copy())],
+            ["node", "size", "shingles", "long_bits", *SIGNATURE])
+
+
+def _close(differing: Column, size: Column, other: Column) -> Column:
+    """Whether sets that differ in at least so many shingles can be linked."""
+    # Linked sets share TOP / (TOP + BOTTOM) of their sizes' sum; the rest, on both sides, differs.
+    return differing * (TOP + BOTTOM) <= (size + other) * (BOTTOM - TOP)
 
 
 def _may_link() -> Column:
     """Whether sizes and signatures of ``size`` and ``other_size`` allow a link."""
     size, other = F.col("size"), F.col("other_size")
     differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SIGNATURE), F.lit(0))
-    # Linked sets share TOP / (TOP + BOTTOM) of their sizes' sum; the rest, on both sides, differs.
-    close = differing * (TOP + BOTTOM) <= (size + other) * (BOTTOM - TOP)
-    return (size * BOTTOM >= other * TOP) & (other * BOTTOM >= size * TOP) & close
+    return (size * BOTTOM >= other * TOP) & (other * BOTTOM >= size * TOP) & _close(differing, size, other)
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The pairs with ``columns`` of both sets, those of ``b`` named ``other_…``.
+
+    ``pairs`` is a written table. It is far smaller than ``sets``, so only what belongs
+    to a pair is moved, and not every set.
+    """
+    left = pairs.join(sets.select(F.col("node").alias("a"), *columns), "a")
+    right = pairs.join(sets.select(F.col("node").alias("b"), *(F.col(c).alias(f"other_{c}") for c in columns)), "b")
+    return left.join(right, ["a", "b"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    both = pairs.join(left, "a").join(right, "b")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return both.where(shared * (TOP + BOTTOM) >= (F.size("sa") + F.size("sb")) * TOP).select("a", "b")
+    pairs = materialise(pairs)
+    long = _with_both(pairs, sets.where("long_bits IS NOT NULL"), "size", "long_bits")
+    differing = F.aggregate(F.zip_with("long_bits", "other_long_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    apart = materialise(long.where(~_close(differing, F.col("size"), F.col("other_size"))).select("a", "b"))
+    both = _with_both(materialise(pairs.join(apart, ["a", "b"], "left_anti")), sets, "shingles")
+    shared = F.size(F.array_intersect("shingles", "other_shingles"))
+    return both.where(shared * (TOP + BOTTOM) >= (F.size("shingles") + F.size("other_shingles")) * TOP).select("a", "b")
 
 
 def _light_links(keys: DataFrame) -> DataFrame:
@@ -248,7 +274,7 @@ def _shared_entries(postings: DataFrame) -> DataFrame:
     smallest_partner = F.ceil(F.col("size") * TOP / BOTTOM)
     enough = F.greatest(F.lit(1), F.floor(smallest_partner / 20))
     busy = entries.groupBy("node", "size").agg(F.sum("weight").alias("n")).where(F.col("n") >= enough).select("node")
-    return materialise(entries.join(busy, "node", "left_semi"))
+    return materialise(entries.join(busy, "node", "left_semi").drop("weight"))
 
 
 def _with_component(nodes: DataFrame, found: DataFrame) -> DataFrame:
@@ -263,31 +289,34 @@ def _join_heavy(entries: DataFrame, sets: DataFrame, found: DataFrame) -> DataFr
     before = None
     for turn in range(PIVOT_ROUNDS + 1):
         if turn:
-            current = materialise(_with_component(current.drop("component"), found))
+            current = materialise(_with_component(current.drop("component", "n"), found))
         per_list = current.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("parts"))
         open_lists = materialise(per_list.where("parts > 1").select("key", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs"), "n"))
         total = open_lists.agg(F.coalesce(F.sum("pairs"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
         if not total[0]:
             return found
-        current = current.join(open_lists.select("key"), "key")
+        current = current.join(open_lists.select("key", "n"), "key")
         if total[0] <= PAIRS_PER_ENTRY * total[1] or turn == PIVOT_ROUNDS or (before and total[0] > before / 2):
             break  # few pairs are left, or pivots no longer join components
         before = total[0]
         # Other pivots in every round: the nodes with the smallest hashes.
-        pivots = current.groupBy("key").agg(F.array(*(
-            F.min(F.struct(F.xxhash64("node", F.lit(PIVOTS * turn + i)).alias("h"), F.col("node").alias("pivot"),
-                           F.col("component").alias("other"), *others))
+        chosen = current.groupBy("key").agg(F.array(*(
+            F.min(F.struct(F.xxhash64("node", F.lit(PIVOTS * turn + i)).alias("h"), F.col("node").alias("pivot")))
             for i in range(PIVOTS)
         )).alias("p")).select("key", F.inline("p")).drop("h").distinct()
+        described = _with_component(sets.select("node", "size", *SIGNATURE), found) if turn else sets.withColumn("component", F.col("node"))
+        pivots = chosen.join(described.select(F.col("node").alias("pivot"), F.col("component").alias("other"), *others), "pivot")
         pairs = current.join(pivots, "key").where((F.col("component") != F.col("other")) & _may_link()).select(
             F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
         found = stars(found.toDF("a", "b").union(_linked(pairs, sets)))
-    other = current.select("key", F.col("node").alias("b"), F.col("component").alias("other"), *others)
-    smaller = F.ceil(F.least("size", "other_size") * 1.0)
-    pairs = current.withColumnRenamed("node", "a").join(other, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link())
-    pairs = pairs.groupBy("a", "b").agg(F.sum("weight").alias("n"), F.first(smaller).alias("smaller")).where(
-        F.col("n") >= F.greatest(F.lit(1), F.floor(F.col("smaller") / 20))).select("a", "b")
+    # Texts with a common passage meet in many lists. In one order of all lists, a pair whose
+    # previous lists are the same has met there already; its first common list always counts.
+    current = materialise(current.withColumn("previous", F.lag("key").over(Window.partitionBy("node").orderBy("n", "key"))))
+    other = current.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("previous").alias("other_previous"), *others)
+    first = F.coalesce(F.col("previous") != F.col("other_previous"), F.lit(True))
+    pairs = current.withColumnRenamed("node", "a").join(other, "key").where(
+        (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & first & _may_link()).select("a", "b").distinct()
     return stars(found.toDF("a", "b").union(_linked(pairs, sets)))
 
 
@@ -316,7 +345,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # One document stands for each set that must be compared.
     members = described.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = only_ids(rows, materialise(members.select("doc_id"))).select("text")
-    sets = materialise(chosen.mapInArrow(_set_of, "node long, shingles array<long>, " + ", ".join(f"{c} long" for c in SIGNATURE)))
+    sets = materialise(chosen.mapInArrow(_set_of, "node long, size int, shingles array<long>, long_bits array<long>, " + ", ".join(f"{c} long" for c in SIGNATURE)))
     found = _with_component(described.where("node IS NOT NULL"), _join_heavy(entries, sets, light))
     names = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(names, "component").select("doc_id", "n_shingles", "component_id").unionByName(

@@ -9,7 +9,7 @@ SHINGLE_WORDS = 5
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
 # Bytes that are hashed together; one longer text is hashed in one piece.
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 
 _rng = np.random.default_rng(20)
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)

@@ -99,6 +99,26 @@ def test_near_duplicates_with_pivots_equal_all_pairs(spark, monkeypatch):
     assert found == links(rows)
 
 
+def test_texts_with_a_common_passage_are_told_apart_before_their_sets_are_compared(spark, monkeypatch):
+    compared = []
+    linked = ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda pairs, sets: compared.append(pairs.count()) or linked(pairs, sets))
+    rng = random.Random(10)
+    passage = sentence(rng, 600)
+    rows = [(i, f"{passage} {sentence(rng, 150)}") for i in range(40)]
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicates(documents(spark, rows)).collect()}
+    assert found == links(rows)
+    assert sum(compared) < len(rows)
+
+
+def test_near_duplicates_of_long_texts_equal_all_pairs(spark):
+    rng = random.Random(11)
+    words = sentence(rng, 3_000).split()
+    rows = [(i, " ".join(words[: 3_000 - 10 * i] + sentence(rng, 60 * i).split())) for i in range(14)]
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicates(documents(spark, rows)).collect()}
+    assert found == links(rows)
+
+
 def test_signatures_differ_in_no_more_bits_than_sets():
     rng = np.random.default_rng(4)
     for _ in range(200):
