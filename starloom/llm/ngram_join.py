@@ -113,26 +113,28 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that repeat within a few million of them, with their counts."""
 
-    def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
-        found = np.concatenate(sets)
-        sets.clear()
+    def frequent(found: np.ndarray) -> pa.RecordBatch:
         found.sort()
         # Only what repeats often enough is copied and counted.
         shingles = np.unique(found[FREQUENT - 1 :][found[FREQUENT - 1 :] == found[: len(found) - FREQUENT + 1]])
         counts = np.searchsorted(found, shingles, side="right") - np.searchsorted(found, shingles)
         return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(counts.astype(np.int64))], ["shingle", "n"])
 
-    kept: list[np.ndarray] = []
+    # One array for all of a task's shingles, filled and sorted in place.
+    gathered = np.empty(COUNTED_SHINGLES, np.uint64)
     size = 0
     for batch in batches:
         for shingles in shingle_sets(batch.column(0).to_pylist()):
-            kept.append(shingles)
-            size += len(shingles)
-        if size > COUNTED_SHINGLES:
-            yield frequent(kept)
-            size = 0
-    if kept:
-        yield frequent(kept)
+            while len(shingles):
+                part = shingles[: len(gathered) - size]
+                gathered[size : size + len(part)] = part
+                size += len(part)
+                shingles = shingles[len(part) :]
+                if size == len(gathered):
+                    yield frequent(gathered)
+                    size = 0
+    if size:
+        yield frequent(gathered[:size])
 
 
 def _post(last: np.ndarray, ranks: np.ndarray, boundary: int):

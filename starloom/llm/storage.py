@@ -20,7 +20,12 @@ BROADCAST_IDS = 2_000_000
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Bound the Arrow batches of this session's Python stages."""
+    """Bound the Arrow batches of this session's Python stages, and what reading their texts takes.
+
+    Vectored reads fetch a whole column of texts at once, and every reading thread
+    keeps a buffer of that size outside the heap.
+    """
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 

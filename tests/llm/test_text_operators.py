@@ -10,12 +10,15 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.llm import (
@@ -119,6 +122,42 @@ def test_near_duplicates_of_long_texts_equal_all_pairs(spark):
     assert found == links(rows)
 
 
+def test_counting_shingles_holds_them_once(monkeypatch):
+    rng = np.random.default_rng(5)
+    common = np.arange(100, dtype=np.uint64)
+    monkeypatch.setattr(ngram_join, "COUNTED_SHINGLES", 2_000_000)
+    monkeypatch.setattr(ngram_join, "shingle_sets", lambda texts: [np.concatenate([common, rng.integers(1_000, 2**63, 49_900, dtype=np.uint64)])])
+    batches = (pa.record_batch({"text": ["a text"]}) for _ in range(60))
+    pa.array(common)  # loads what Arrow needs for arrays, which is not to be measured
+    tracemalloc.start()
+    try:
+        counts = Counter()
+        for found in ngram_join._count_frequent(batches):
+            counts.update(dict(zip(found["shingle"].to_pylist(), found["n"].to_pylist(), strict=True)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts == dict.fromkeys(range(100), 60)
+    assert peak < 1.5 * 8 * 2_000_000
+
+
+def _direct_memory(spark) -> int:
+    jvm = spark._jvm
+    pools = jvm.java.lang.management.ManagementFactory.getPlatformMXBeans(jvm.java.lang.Class.forName("java.lang.management.BufferPoolMXBean"))
+    return sum(p.getMemoryUsed() for p in pools if p.getName() == "direct")
+
+
+def test_reading_texts_keeps_no_buffer_of_a_whole_column(spark, tmp_path):
+    # Random digits made up for the test, so that the column stays large when it is compressed.
+    text = F.expr("array_join(transform(sequence(1, 120), i -> sha2(string(id * 100000 + i), 256)), '')")
+    texts = spark.range(5_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    texts.coalesce(1).write.parquet(str(tmp_path / "texts"))
+    stored = spark.read.parquet(str(tmp_path / "texts"))
+    before = _direct_memory(spark)
+    assert exact_dedup.exact_copies(stored).count() == 5_000
+    assert _direct_memory(spark) - before < 12_000_000
+
+
 def test_signatures_differ_in_no_more_bits_than_sets():
     rng = np.random.default_rng(4)
     for _ in range(200):
