@@ -60,8 +60,10 @@ BATCH_COLUMN = "load_batch"
 
 # Commits after which the log is summed up in one file.
 LOG_CHECKPOINT = 20
-# Rows are gathered in files of about this size when small files are merged.
-FILE_BYTES = 256 * 1024 * 1024
+# Rows are gathered in files of about this size when small files are merged. One task
+# writes a file, and one reads it: of wide rows of text, which compress well, it holds
+# about half a million.
+FILE_BYTES = 32 * 1024 * 1024
 # Folders of changes after which a table is written anew without them.
 CHANGES_KEPT = 10
 

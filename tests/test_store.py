@@ -128,6 +128,17 @@ def test_compaction_merges_small_files_and_keeps_every_row(spark, scratch):
     assert store.compact("t") and store.read("t").count() == 39
 
 
+def test_much_data_is_merged_by_several_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, scratch)
+    for part in range(4):
+        store.append("t", spark.range(300_000).select(*(F.rand(10 * part + i).alias(f"c{i}") for i in range(10))))
+    assert store.compact("t")
+    sizes = [os.path.getsize(f.removeprefix("file://")) for f in _files(store, "t")]
+    assert 3 <= len(sizes) <= 5 and max(sizes) < 40_000_000 and store.read("t").count() == 1_200_000
+
+
 def test_large_files_are_left_alone(spark, scratch):
     store = TableStore(spark, scratch)
     large = store.write("t", spark.range(20_000).coalesce(1))
