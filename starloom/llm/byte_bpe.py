@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame
 
 from starloom.llm.storage import bound_batches
 
-CACHE_PIECES = 800_000
+CACHE_PIECES = 200_000
 CACHE_CHARS = 48
 # Up to this many bytes, searching a list for the next merge is faster than a heap.
 SHORT_PIECE = 64
 # Characters scanned at a time, and tokens decoded at a time.
-WINDOW_CHARS = 1 << 20
+WINDOW_CHARS = 1 << 18
 WINDOW_TOKENS = 1 << 18
 
 # Character classes.
